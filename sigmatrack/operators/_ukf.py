@@ -48,6 +48,17 @@ def wrap_angle(a):
     return a - _TWO_PI * np.floor((a + np.pi) / _TWO_PI)
 
 
+def _weighted_sum(weights, points):
+    """Sum over sigma points of ``w[k] * points[:, k]``, added in point order."""
+    return np.cumsum(weights[None, :, None] * points, axis=1)[:, -1]
+
+
+def _weighted_outer_sum(a, b):
+    """Sum over points 1..14 of ``(w * a_k) b_k^T``, added in point order."""
+    terms = (_W_REST[None, :, None] * a)[:, :, :, None] * b[:, :, None, :]
+    return np.cumsum(terms, axis=1)[:, -1]
+
+
 def init_state(sensor_is_radar, z, params):
     """First-reading state: lidar (px, py, 0, 0, 0); radar from range, bearing, range rate."""
     n = z.shape[0]
@@ -103,10 +114,10 @@ def predict(x, P, dt, params):
     pred[:, :, 3] = yaw_end + 0.5 * nu_yawdd * t * t
     pred[:, :, 4] = yawd + nu_yawdd * t
 
-    x_pred = np.einsum("k,nki->ni", WEIGHTS, pred)
+    x_pred = _weighted_sum(WEIGHTS, pred)
     d = pred[:, 1:] - pred[:, :1]
     d[:, :, 3] = wrap_angle(d[:, :, 3])
-    P_pred = np.matmul(np.swapaxes(d * _W_REST[None, :, None], 1, 2), d)
+    P_pred = _weighted_outer_sum(d, d)
     return pred, x_pred, P_pred, d
 
 
@@ -129,17 +140,16 @@ def radar_space(pred):
 
 def correct(x_pred, P_pred, d, zsig, z, noise_std):
     """Kalman correction from measurement sigma points ``zsig`` (n, 15, m) and reading ``z`` (n, m)."""
-    z_hat = np.einsum("k,nki->ni", WEIGHTS, zsig)
+    z_hat = _weighted_sum(WEIGHTS, zsig)
     e = zsig[:, 1:] - zsig[:, :1]
     e[:, :, 1] = wrap_angle(e[:, :, 1])
-    we = e * _W_REST[None, :, None]
-    S = np.matmul(np.swapaxes(we, 1, 2), e)
+    S = _weighted_outer_sum(e, e)
     m = zsig.shape[2]
     idx = np.arange(m)
     S[:, idx, idx] += noise_std * noise_std
-    T = np.matmul(np.swapaxes(d * _W_REST[None, :, None], 1, 2), e)
+    T = _weighted_outer_sum(d, e)
     K = np.matmul(T, np.linalg.inv(S))
-    x_new = x_pred + np.einsum("nij,nj->ni", K, z - z_hat)
+    x_new = x_pred + np.matmul(K, (z - z_hat)[:, :, None])[:, :, 0]
     P_new = P_pred - np.matmul(np.matmul(K, S), np.swapaxes(K, 1, 2))
     return x_new, P_new
 
@@ -182,3 +192,4 @@ def first_failing(fn, n, *arrays):
         except np.linalg.LinAlgError:
             return i
     return None
+
