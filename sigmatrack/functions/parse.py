@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 # A number: an optionally signed decimal with optional fraction and exponent,
 # or NaN, Infinity or inf in any case and with an optional sign.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$|^[+-]?(?i:nan|inf|infinity)$"
+NUMBER_PATTERN = r"\A(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\z"
 # A timestamp: an optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Characters trimmed from both ends of a measured or ground-truth field.
 FIELD_TRIM = " \r"
 # Characters trimmed from both ends of a timestamp field.
