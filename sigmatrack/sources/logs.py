@@ -25,11 +25,10 @@ def read_sensor_log(spark: SparkSession, path: str, streaming: bool = False, **o
     once each (``maxFilesPerTrigger`` and friends go in ``options``).
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.option("wholetext", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("_text"))
-    body = F.regexp_replace(F.col("_text"), r"\n$", "")
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("_text"))
+    body = F.regexp_replace(F.col("_text"), r"\n\z", "")
     lines = files.select("path", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "value"))
     return lines.select("path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
 
