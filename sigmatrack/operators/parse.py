@@ -51,7 +51,13 @@ def line_fields(df: DataFrame, value="value") -> DataFrame:
     nums.append(("ts", P.timestamp_of_trimmed(_c("sts"))))
     nums += [(f"g{i}", P.number_of_trimmed(_c(f"sg{i}"))) for i in range(4)]
     df = df.select("*", *[e.alias(PREFIX + nm) for nm, e in nums])
-    return df.drop(*[PREFIX + nm for nm, _ in raw], PREFIX + "f")
+    # Emit the parsed fields through a one-row generator. A filter on them
+    # (valid lines only, say) then stays above it instead of being pushed
+    # down with the whole parse inlined into its condition once per use.
+    keep = [c for c in df.columns if not c.startswith(PREFIX)]
+    staged = ["t", "n", "nf"] + [nm for nm, _ in nums]
+    row = F.struct(*[_c(nm).alias(PREFIX + nm) for nm in staged])
+    return df.select(*keep, F.inline(F.array(row)))
 
 
 def drop_line_fields(df: DataFrame) -> DataFrame:
