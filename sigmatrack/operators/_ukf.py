@@ -1,7 +1,7 @@
-"""Vectorised unscented Kalman filter step (CTRV motion model).
+"""Unscented Kalman filter step (CTRV motion model), vectorised over tracks.
 
-Every function works on a batch of independent tracks at once: states are
-``x`` of shape (n, 5) = (px, py, speed, yaw, yaw rate) and ``P`` of shape
+Every array function works on a batch of independent tracks at once: states
+are ``x`` of shape (n, 5) = (px, py, speed, yaw, yaw rate) and ``P`` of shape
 (n, 5, 5). Parameters come per track as an (n, 13) array laid out as in
 ``FilterConfig.as_vector``, so tracks with different noise profiles can share
 one call.
@@ -15,21 +15,30 @@ Conventions kept on purpose (they change the numbers against a textbook UKF):
 * the innovation ``z - z_hat``, the mean bearing and the stored yaw are never
   wrapped;
 * any time step is applied, zero or negative included.
+
+``step_one`` is the same step for one track in plain floats, for when a long
+track advances alone and NumPy's per-call cost would dominate. Both forms use
+the same formulas in the same order (explicit Cholesky factor, explicit
+inverse, sums in sigma-point order) and take trigonometric values from the
+same NumPy kernels, so they give identical bits: a track's estimates do not
+depend on which other tracks share its batch.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 N_X = 5
 N_AUG = 7
 N_SIGMA = 2 * N_AUG + 1
 LAMBDA = 3 - N_AUG
-SPREAD = np.sqrt(LAMBDA + N_AUG)
-WEIGHTS = np.full(N_SIGMA, 0.5 / (LAMBDA + N_AUG))
-WEIGHTS[0] = LAMBDA / (LAMBDA + N_AUG)
-_W_REST = WEIGHTS[1:]
-_TWO_PI = 2.0 * np.pi
+SPREAD = math.sqrt(LAMBDA + N_AUG)
+W0 = LAMBDA / (LAMBDA + N_AUG)
+WI = 0.5 / (LAMBDA + N_AUG)
+WEIGHTS = np.array([W0] + [WI] * (N_SIGMA - 1))
+_TWO_PI = 2.0 * math.pi
 
 # Column positions in the per-track parameter array.
 P_STD_A, P_STD_YAWDD, P_THRESHOLD = 0, 1, 2
@@ -45,18 +54,11 @@ class FilterError(ArithmeticError):
 
 def wrap_angle(a):
     """Wrap angles into [-pi, pi); +pi maps to -pi."""
-    return a - _TWO_PI * np.floor((a + np.pi) / _TWO_PI)
-
-
-def _weighted_sum(weights, points):
-    """Sum over sigma points of ``w[k] * points[:, k]``, added in point order."""
-    return np.cumsum(weights[None, :, None] * points, axis=1)[:, -1]
+    return a - _TWO_PI * np.floor((a + math.pi) / _TWO_PI)
 
 
-def _weighted_outer_sum(a, b):
-    """Sum over points 1..14 of ``(w * a_k) b_k^T``, added in point order."""
-    terms = (_W_REST[None, :, None] * a)[:, :, :, None] * b[:, :, None, :]
-    return np.cumsum(terms, axis=1)[:, -1]
+def _wrap(a: float) -> float:
+    return a - _TWO_PI * math.floor((a + math.pi) / _TWO_PI)
 
 
 def init_state(sensor_is_radar, z, params):
@@ -74,6 +76,74 @@ def init_state(sensor_is_radar, z, params):
     return x, P
 
 
+# -- arrays of tracks -------------------------------------------------------------
+
+
+def _cholesky(P):
+    """Lower Cholesky factors of (n, 5, 5) matrices, column by column, from the lower triangle."""
+    n = P.shape[0]
+    L = np.zeros((n, N_X, N_X))
+    for j in range(N_X):
+        s = P[:, j, j].copy()
+        for k in range(j):
+            s = s - L[:, j, k] * L[:, j, k]
+        if not np.all(s > 0.0):
+            raise np.linalg.LinAlgError("Matrix is not positive definite")
+        d = np.sqrt(s)
+        L[:, j, j] = d
+        for i in range(j + 1, N_X):
+            s = P[:, i, j].copy()
+            for k in range(j):
+                s = s - L[:, i, k] * L[:, j, k]
+            L[:, i, j] = s / d
+    return L
+
+
+def _inverse(S):
+    """Inverses of (n, m, m) matrices, m = 2 or 3, by cofactors."""
+    m = S.shape[1]
+    out = np.empty_like(S)
+    if m == 2:
+        a, b, c, d = S[:, 0, 0], S[:, 0, 1], S[:, 1, 0], S[:, 1, 1]
+        det = a * d - b * c
+        if np.any(det == 0.0):
+            raise np.linalg.LinAlgError("Singular matrix")
+        out[:, 0, 0], out[:, 0, 1], out[:, 1, 0], out[:, 1, 1] = d / det, -b / det, -c / det, a / det
+        return out
+    a, b, c = S[:, 0, 0], S[:, 0, 1], S[:, 0, 2]
+    d, e, f = S[:, 1, 0], S[:, 1, 1], S[:, 1, 2]
+    g, h, i = S[:, 2, 0], S[:, 2, 1], S[:, 2, 2]
+    A = e * i - f * h
+    B = f * g - d * i
+    C = d * h - e * g
+    det = a * A + b * B + c * C
+    if np.any(det == 0.0):
+        raise np.linalg.LinAlgError("Singular matrix")
+    out[:, 0, 0], out[:, 0, 1], out[:, 0, 2] = A / det, (c * h - b * i) / det, (b * f - c * e) / det
+    out[:, 1, 0], out[:, 1, 1], out[:, 1, 2] = B / det, (a * i - c * g) / det, (c * d - a * f) / det
+    out[:, 2, 0], out[:, 2, 1], out[:, 2, 2] = C / det, (b * g - a * h) / det, (a * e - b * d) / det
+    return out
+
+
+def _matmul(A, B):
+    """(n, p, q) @ (n, q, r), summing over q in order."""
+    acc = A[:, :, 0, None] * B[:, None, 0, :]
+    for k in range(1, A.shape[2]):
+        acc = acc + A[:, :, k, None] * B[:, None, k, :]
+    return acc
+
+
+def _weighted_sum(points):
+    """Sum over sigma points of ``w[k] * points[:, k]``, added in point order."""
+    return np.cumsum(WEIGHTS[None, :, None] * points, axis=1)[:, -1]
+
+
+def _weighted_outer_sum(a, b):
+    """Sum over points 1..14 of ``(w * a_k) b_k^T``, added in point order."""
+    terms = (WI * a)[:, :, :, None] * b[:, :, None, :]
+    return np.cumsum(terms, axis=1)[:, -1]
+
+
 def predict(x, P, dt, params):
     """Propagate sigma points ``dt`` seconds.
 
@@ -82,20 +152,16 @@ def predict(x, P, dt, params):
     1..14 from point 0 (n, 14, 5), which the update reuses.
     """
     n = x.shape[0]
-    std_a = params[:, P_STD_A]
-    std_yawdd = params[:, P_STD_YAWDD]
-    p_aug = np.zeros((n, N_AUG, N_AUG))
-    p_aug[:, :N_X, :N_X] = P
-    p_aug[:, 5, 5] = std_a * std_a
-    p_aug[:, 6, 6] = std_yawdd * std_yawdd
-    lower = np.linalg.cholesky(p_aug)
-    x_aug = np.zeros((n, N_AUG))
-    x_aug[:, :N_X] = x
-    offsets = SPREAD * np.swapaxes(lower, 1, 2)
-    sig = np.empty((n, N_SIGMA, N_AUG))
-    sig[:, 0] = x_aug
-    sig[:, 1 : N_AUG + 1] = x_aug[:, None, :] + offsets
-    sig[:, N_AUG + 1 :] = x_aug[:, None, :] - offsets
+    L = _cholesky(P)
+    sig = np.zeros((n, N_SIGMA, N_AUG))
+    sig[:, :, :N_X] = x[:, None, :]
+    cols = np.swapaxes(SPREAD * L, 1, 2)
+    sig[:, 1:6, :N_X] = x[:, None, :] + cols
+    sig[:, 8:13, :N_X] = x[:, None, :] - cols
+    noise_a = SPREAD * np.sqrt(params[:, P_STD_A] * params[:, P_STD_A])
+    noise_y = SPREAD * np.sqrt(params[:, P_STD_YAWDD] * params[:, P_STD_YAWDD])
+    sig[:, 6, 5], sig[:, 7, 6] = noise_a, noise_y
+    sig[:, 13, 5], sig[:, 14, 6] = -noise_a, -noise_y
 
     px, py, v, yaw, yawd, nu_a, nu_yawdd = (sig[:, :, i] for i in range(N_AUG))
     t = np.asarray(dt, dtype=np.float64).reshape(n, 1)
@@ -114,7 +180,7 @@ def predict(x, P, dt, params):
     pred[:, :, 3] = yaw_end + 0.5 * nu_yawdd * t * t
     pred[:, :, 4] = yawd + nu_yawdd * t
 
-    x_pred = _weighted_sum(WEIGHTS, pred)
+    x_pred = _weighted_sum(pred)
     d = pred[:, 1:] - pred[:, :1]
     d[:, :, 3] = wrap_angle(d[:, :, 3])
     P_pred = _weighted_outer_sum(d, d)
@@ -140,17 +206,21 @@ def radar_space(pred):
 
 def correct(x_pred, P_pred, d, zsig, z, noise_std):
     """Kalman correction from measurement sigma points ``zsig`` (n, 15, m) and reading ``z`` (n, m)."""
-    z_hat = _weighted_sum(WEIGHTS, zsig)
+    z_hat = _weighted_sum(zsig)
     e = zsig[:, 1:] - zsig[:, :1]
     e[:, :, 1] = wrap_angle(e[:, :, 1])
     S = _weighted_outer_sum(e, e)
     m = zsig.shape[2]
-    idx = np.arange(m)
-    S[:, idx, idx] += noise_std * noise_std
+    for i in range(m):
+        S[:, i, i] = S[:, i, i] + noise_std[:, i] * noise_std[:, i]
     T = _weighted_outer_sum(d, e)
-    K = np.matmul(T, np.linalg.inv(S))
-    x_new = x_pred + np.matmul(K, (z - z_hat)[:, :, None])[:, :, 0]
-    P_new = P_pred - np.matmul(np.matmul(K, S), np.swapaxes(K, 1, 2))
+    K = _matmul(T, _inverse(S))
+    resid = z - z_hat
+    gain = K[:, :, 0] * resid[:, None, 0]
+    for j in range(1, m):
+        gain = gain + K[:, :, j] * resid[:, None, j]
+    x_new = x_pred + gain
+    P_new = P_pred - _matmul(_matmul(K, S), np.swapaxes(K, 1, 2))
     return x_new, P_new
 
 
@@ -193,3 +263,177 @@ def first_failing(fn, n, *arrays):
             return i
     return None
 
+
+# -- one track in plain floats ---------------------------------------------------------
+
+
+def _cholesky_one(P):
+    L = [0.0] * 25
+    for j in range(5):
+        s = P[j * 5 + j]
+        for k in range(j):
+            s = s - L[j * 5 + k] * L[j * 5 + k]
+        if not s > 0.0:
+            raise np.linalg.LinAlgError("Matrix is not positive definite")
+        d = math.sqrt(s)
+        L[j * 5 + j] = d
+        for i in range(j + 1, 5):
+            s = P[i * 5 + j]
+            for k in range(j):
+                s = s - L[i * 5 + k] * L[j * 5 + k]
+            L[i * 5 + j] = s / d
+    return L
+
+
+def _inverse_one(S, m):
+    if m == 2:
+        a, b, c, d = S
+        det = a * d - b * c
+        if det == 0.0:
+            raise np.linalg.LinAlgError("Singular matrix")
+        return [d / det, -b / det, -c / det, a / det]
+    a, b, c, d, e, f, g, h, i = S
+    A = e * i - f * h
+    B = f * g - d * i
+    C = d * h - e * g
+    det = a * A + b * B + c * C
+    if det == 0.0:
+        raise np.linalg.LinAlgError("Singular matrix")
+    return [
+        A / det, (c * h - b * i) / det, (b * f - c * e) / det,
+        B / det, (a * i - c * g) / det, (c * d - a * f) / det,
+        C / det, (b * g - a * h) / det, (a * e - b * d) / det,
+    ]
+
+
+def _outer_sum_one(a, b, p, q):
+    """Sum over rows k of (WI * a[k][i]) * b[k][j], in row order, as a p x q row-major list."""
+    out = []
+    for i in range(p):
+        for j in range(q):
+            acc = (WI * a[0][i]) * b[0][j]
+            for k in range(1, len(a)):
+                acc = acc + (WI * a[k][i]) * b[k][j]
+            out.append(acc)
+    return out
+
+
+def step_one(x, P, dt, is_radar, z, prm):
+    """``step`` for one track: ``x`` 5 floats, ``P`` 25 floats row-major, ``prm`` a parameter row.
+
+    Returns (x, P) as lists, bit-identical to ``step`` on the same track.
+    """
+    L = _cholesky_one(P)
+    x0, x1, x2, x3, x4 = x
+    pts = [(x0, x1, x2, x3, x4, 0.0, 0.0)]
+    cols = [[SPREAD * L[i * 5 + j] for i in range(5)] for j in range(5)]
+    for c in cols:
+        pts.append((x0 + c[0], x1 + c[1], x2 + c[2], x3 + c[3], x4 + c[4], 0.0, 0.0))
+    na = SPREAD * math.sqrt(prm[P_STD_A] * prm[P_STD_A])
+    ny = SPREAD * math.sqrt(prm[P_STD_YAWDD] * prm[P_STD_YAWDD])
+    pts.append((x0, x1, x2, x3, x4, na, 0.0))
+    pts.append((x0, x1, x2, x3, x4, 0.0, ny))
+    for c in cols:
+        pts.append((x0 - c[0], x1 - c[1], x2 - c[2], x3 - c[3], x4 - c[4], 0.0, 0.0))
+    pts.append((x0, x1, x2, x3, x4, -na, 0.0))
+    pts.append((x0, x1, x2, x3, x4, 0.0, -ny))
+
+    t = dt
+    threshold = prm[P_THRESHOLD]
+    yaws = [p[3] for p in pts]
+    yaw_ends = [p[3] + p[4] * t for p in pts]
+    trig = np.array([yaws, yaw_ends])
+    cos_t, sin_t = np.cos(trig).tolist(), np.sin(trig).tolist()
+    cos_yaw, sin_yaw, cos_end, sin_end = cos_t[0], sin_t[0], cos_t[1], sin_t[1]
+    pred = []
+    for k, (px, py, v, yaw, yawd, nu_a, nu_y) in enumerate(pts):
+        cy, sy = cos_yaw[k], sin_yaw[k]
+        if abs(yawd) > threshold:
+            px_p = px + v / yawd * (sin_end[k] - sy)
+            py_p = py + v / yawd * (cy - cos_end[k])
+        else:
+            px_p = px + v * t * cy
+            py_p = py + v * t * sy
+        pred.append(
+            (
+                px_p + 0.5 * nu_a * t * t * cy,
+                py_p + 0.5 * nu_a * t * t * sy,
+                v + nu_a * t,
+                yaw_ends[k] + 0.5 * nu_y * t * t,
+                yawd + nu_y * t,
+            )
+        )
+    x_pred = []
+    for i in range(5):
+        acc = W0 * pred[0][i]
+        for k in range(1, N_SIGMA):
+            acc = acc + WI * pred[k][i]
+        x_pred.append(acc)
+    p0 = pred[0]
+    d = [[p[0] - p0[0], p[1] - p0[1], p[2] - p0[2], _wrap(p[3] - p0[3]), p[4] - p0[4]] for p in pred[1:]]
+    P_pred = _outer_sum_one(d, d, 5, 5)
+
+    if is_radar:
+        m = 3
+        arr = np.array([[p[1] for p in pred], [p[0] for p in pred], [p[3] for p in pred]])
+        phis = np.arctan2(arr[0], arr[1]).tolist()
+        cosw, sinw = np.cos(arr[2]).tolist(), np.sin(arr[2]).tolist()
+        Z = []
+        for k, (px, py, v, _, _) in enumerate(pred):
+            rho = math.sqrt(px * px + py * py)
+            if rho != 0.0:
+                rd = (px * (v * cosw[k]) + py * (v * sinw[k])) / rho
+            else:
+                rd = 0.0
+            Z.append((rho, phis[k], rd))
+        noise = prm[P_RADAR]
+    else:
+        m = 2
+        Z = [(p[0], p[1]) for p in pred]
+        noise = prm[P_LIDAR]
+    z_hat = []
+    for i in range(m):
+        acc = W0 * Z[0][i]
+        for k in range(1, N_SIGMA):
+            acc = acc + WI * Z[k][i]
+        z_hat.append(acc)
+    q0 = Z[0]
+    e = []
+    for q in Z[1:]:
+        row = [q[i] - q0[i] for i in range(m)]
+        row[1] = _wrap(row[1])
+        e.append(row)
+    S = _outer_sum_one(e, e, m, m)
+    for i in range(m):
+        S[i * m + i] = S[i * m + i] + noise[i] * noise[i]
+    T = _outer_sum_one(d, e, 5, m)
+    Si = _inverse_one(S, m)
+    K = []
+    for i in range(5):
+        for j in range(m):
+            acc = T[i * m] * Si[j]
+            for k in range(1, m):
+                acc = acc + T[i * m + k] * Si[k * m + j]
+            K.append(acc)
+    resid = [z[i] - z_hat[i] for i in range(m)]
+    x_new = []
+    for i in range(5):
+        acc = K[i * m] * resid[0]
+        for j in range(1, m):
+            acc = acc + K[i * m + j] * resid[j]
+        x_new.append(x_pred[i] + acc)
+    KS = []
+    for i in range(5):
+        for j in range(m):
+            acc = K[i * m] * S[j]
+            for k in range(1, m):
+                acc = acc + K[i * m + k] * S[k * m + j]
+            KS.append(acc)
+    P_new = []
+    for i in range(5):
+        for j in range(5):
+            acc = KS[i * m] * K[j * m]
+            for k in range(1, m):
+                acc = acc + KS[i * m + k] * K[j * m + k]
+            P_new.append(P_pred[i * 5 + j] - acc)
+    return x_new, P_new

@@ -32,6 +32,9 @@ STATE_X = "_st_x"
 STATE_COV = "_st_cov"
 INTERNAL = (KIND, PARAM, STATE_X, STATE_COV)
 ESTIMATE_NAMES = ("px", "py", "vel", "yaw", "yaw_rate")
+# When this few tracks remain active in a batch, each is finished in a scalar
+# loop (``_ukf.step_one``, bit-identical to the vectorised step).
+SCALAR_TRACKS = 2
 
 
 def _same_as_prev(arr) -> np.ndarray:
@@ -74,6 +77,7 @@ class TrackScanner:
         self.resume_col = resume_col
         self.dedupe = dedupe
         self.out_fields = out_fields
+        self.params_list = self.params.tolist()
         self.carry = None
 
     # -- state carried between batches ------------------------------------
@@ -118,8 +122,7 @@ class TrackScanner:
             if continues and self._first_is_copy(batch):
                 dup[0] = True
 
-        ts = np.asarray(batch.column("timestamp_us").to_numpy(zero_copy_only=False), dtype=np.float64)
-        ts_int = batch.column("timestamp_us").to_numpy(zero_copy_only=False)
+        ts_int = np.asarray(batch.column("timestamp_us").to_numpy(zero_copy_only=False), dtype=np.int64)
         sensor = batch.column("sensor_type").to_numpy(zero_copy_only=False)
         is_radar = np.asarray(sensor == "R", dtype=bool)
         z = _list_to_matrix(batch.column("raw_measurements"), 3)
@@ -140,28 +143,33 @@ class TrackScanner:
 
         gx = np.zeros((n_groups, 5))
         gP = np.zeros((n_groups, 5, 5))
-        gts = np.zeros(n_groups)
         gts_int = np.zeros(n_groups, dtype=np.int64)
         ginit = np.zeros(n_groups, dtype=bool)
         gfloor_set = np.zeros(n_groups, dtype=bool)
         gfloor = np.zeros(n_groups, dtype=np.int64)
         if continues:
             c = self.carry
-            gx[0], gP[0], gts[0], gts_int[0], ginit[0] = c["x"], c["P"], c["ts"], c["ts_int"], c["init"]
+            gx[0], gP[0], gts_int[0], ginit[0] = c["x"], c["P"], c["ts_int"], c["init"]
             gfloor_set[0], gfloor[0] = c["floor_set"], c["floor"]
 
         out_x = np.full((n, 5), np.nan)
         out_P = np.full((n, 25), np.nan)
         emit = np.zeros(n, dtype=bool)
 
+        ctx = (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x if has_states else None,
+               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, emit)
         for k in range(int(lengths.max())):
             act = np.flatnonzero(lengths > k)
+            if act.size <= SCALAR_TRACKS:
+                for g in act:
+                    self._finish_scalar(batch, ctx, int(g), int(starts[g] + k), int(starts[g] + lengths[g]))
+                break
             rows = starts[act] + k
             kinds = kind[rows]
             state_rows = kinds == 0
             if state_rows.any():
                 g, r = act[state_rows], rows[state_rows]
-                gx[g], gP[g], gts[g], gts_int[g] = st_x[r], st_cov[r], ts[r], ts_int[r]
+                gx[g], gP[g], gts_int[g] = st_x[r], st_cov[r], ts_int[r]
                 ginit[g] = True
                 if resume is not None:
                     gfloor_set[g] = True
@@ -176,7 +184,7 @@ class TrackScanner:
             if fresh.any():
                 gf, rf = g[fresh], r[fresh]
                 x0, P0 = _ukf.init_state(is_radar[rf], z[rf], self.params[param_idx[rf]])
-                gx[gf], gP[gf], gts[gf], gts_int[gf], ginit[gf] = x0, P0, ts[rf], ts_int[rf], True
+                gx[gf], gP[gf], gts_int[gf], ginit[gf] = x0, P0, ts_int[rf], True
                 out_x[rf], out_P[rf] = x0, P0.reshape(-1, 25)
             cont = ~fresh
             if cont.any():
@@ -188,7 +196,7 @@ class TrackScanner:
                 except np.linalg.LinAlgError as err:
                     bad = _ukf.first_failing(_ukf.step, len(rc), *args)
                     self._fail(batch, rc[bad if bad is not None else 0], err)
-                gx[gc], gP[gc], gts[gc], gts_int[gc] = x1, P1, ts[rc], ts_int[rc]
+                gx[gc], gP[gc], gts_int[gc] = x1, P1, ts_int[rc]
                 out_x[rc], out_P[rc] = x1, P1.reshape(-1, 25)
             emit[r] = True
 
@@ -199,7 +207,6 @@ class TrackScanner:
             "last_kind": int(kind[last]),
             "x": gx[-1].copy(),
             "P": gP[-1].copy(),
-            "ts": gts[-1],
             "ts_int": gts_int[-1],
             "init": bool(ginit[-1]),
             "floor_set": bool(gfloor_set[-1]),
@@ -207,6 +214,43 @@ class TrackScanner:
         }
         return self._output(batch, emit, out_x, out_P)
 
+    def _finish_scalar(self, batch, ctx, g, r0, r1):
+        """Run rows r0..r1-1 of group ``g`` one by one with the scalar step."""
+        (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x, st_cov,
+         gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, emit) = ctx
+        params = self.params_list
+        x, P = gx[g].tolist(), gP[g].reshape(-1).tolist()
+        prev, init = int(gts_int[g]), bool(ginit[g])
+        floor_set, floor = bool(gfloor_set[g]), int(gfloor[g])
+        rows, xs, Ps = [], [], []
+        for r in range(r0, r1):
+            if kind[r] == 0:
+                x, P, prev, init = st_x[r].tolist(), st_cov[r].reshape(-1).tolist(), int(ts_int[r]), True
+                if resume is not None:
+                    floor_set, floor = True, int(resume[r])
+                continue
+            if dup[r] or (floor_set and int(resume[r]) <= floor):
+                continue
+            if not init:
+                x0, P0 = _ukf.init_state(is_radar[r : r + 1], z[r : r + 1], self.params[param_idx[r : r + 1]])
+                x, P, init = x0[0].tolist(), P0[0].reshape(-1).tolist(), True
+            else:
+                dt = (int(ts_int[r]) - prev) / 1e6
+                try:
+                    x, P = _ukf.step_one(x, P, dt, bool(is_radar[r]), z[r].tolist(), params[param_idx[r]])
+                except np.linalg.LinAlgError as err:
+                    self._fail(batch, r, err)
+            prev = int(ts_int[r])
+            rows.append(r)
+            xs.append(x)
+            Ps.append(P)
+        if rows:
+            out_x[rows] = np.array(xs)
+            out_P[rows] = np.array(Ps)
+            emit[rows] = True
+        gx[g], gP[g], gts_int[g], ginit[g] = x, np.array(P).reshape(5, 5), prev, init
+        gfloor_set[g], gfloor[g] = floor_set, floor
+
     def _output(self, batch, emit, out_x, out_P) -> pa.RecordBatch:
         mask = pa.array(emit, type=pa.bool_())
         kept = batch.filter(mask)
