@@ -188,12 +188,24 @@ def init_tracks(
     )
 
 
-def with_time_delta(measurements: DataFrame, key=("track_id",), order_by=("seq",)) -> DataFrame:
+def with_time_delta(
+    measurements: DataFrame, key=("track_id",), order_by=("seq",), work_dir: str | None = None
+) -> DataFrame:
     """Seconds since the track's previous reading (either sensor); null on the first.
 
     Zero for tied timestamps and negative for a reading older than its
-    predecessor.
+    predecessor. Without ``work_dir`` this is a window ``lag`` partitioned by
+    the track, which puts each track in one task. With ``work_dir`` it uses
+    the range-partitioned ``sequence.with_previous`` (copies count once), which
+    spreads a long track over many tasks and writes its intermediate table
+    there.
     """
+    if work_dir is not None:
+        from .sequence import with_previous
+
+        prev = with_previous(measurements, key, order_by, ["timestamp_us"], work_dir)
+        dt = (F.col("timestamp_us") - F.col("prev_timestamp_us")) / F.lit(1e6)
+        return prev.withColumn("dt_s", dt).drop("prev_timestamp_us")
     w = Window.partitionBy(*_as_list(key)).orderBy(*_as_list(order_by))
     prev = F.lag("timestamp_us").over(w)
     return measurements.withColumn("dt_s", (F.col("timestamp_us") - prev) / F.lit(1e6))

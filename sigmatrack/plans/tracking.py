@@ -16,6 +16,7 @@ from ..config import FilterConfig
 from ..operators import tracking as TR
 from ..operators.report import to_cartesian, track_report, unpack_state
 from ..operators.scan import ESTIMATE_NAMES
+from ..operators.sequence import with_previous
 from ..session import run_dir
 from ..sources.report import read_report, write_report
 from ..sources.tables import load
@@ -137,9 +138,21 @@ def init_tracks_job(spark: SparkSession, tables: str) -> DataFrame:
     return TR.init_tracks(readings(spark, tables))
 
 
+def readings_with_previous(spark: SparkSession, tables: str, cols=("timestamp_us",)) -> DataFrame:
+    """Distinct readings with the previous reading's ``cols`` (``prev_`` prefix) and ``dt_s``.
+
+    Uses the range-partitioned ``with_previous``, so a long track is spread
+    over many tasks; the intermediate table goes under the checkpoint folder.
+    """
+    r = readings(spark, tables).select("track_id", "seq", "sensor_type", "timestamp_us")
+    prev = with_previous(r, "track_id", "seq", list(cols), run_dir(spark, "previous_reading"))
+    return prev.withColumn("dt_s", (F.col("timestamp_us") - F.col("prev_timestamp_us")) / F.lit(1e6))
+
+
 def with_time_delta_job(spark: SparkSession, tables: str) -> DataFrame:
     """Seconds since each track's previous reading."""
-    return TR.with_time_delta(distinct_readings(spark, tables)).select("track_id", "seq", "timestamp_us", "dt_s")
+    r = readings(spark, tables).select("track_id", "seq", "timestamp_us")
+    return TR.with_time_delta(r, work_dir=run_dir(spark, "time_delta")).select("track_id", "seq", "timestamp_us", "dt_s")
 
 
 def to_cartesian_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -343,7 +356,7 @@ def profile_sweep_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def reading_cadence_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per track counts, time span, tied and backward steps and the largest gap."""
-    d = TR.with_time_delta(distinct_readings(spark, tables))
+    d = readings_with_previous(spark, tables)
     return d.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count(F.when(F.col("sensor_type") == F.lit("L"), 1)).alias("n_lidar"),
@@ -358,20 +371,9 @@ def reading_cadence_summary_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def out_of_order_readings_job(spark: SparkSession, tables: str) -> DataFrame:
     """Readings older than the previous reading of their track (a negative time step)."""
-    from pyspark.sql import Window
-
-    r = distinct_readings(spark, tables)
-    w = Window.partitionBy("track_id").orderBy("seq")
-    r = r.withColumn("prev_seq", F.lag("seq").over(w)).withColumn("prev_timestamp_us", F.lag("timestamp_us").over(w))
+    r = readings_with_previous(spark, tables, cols=("seq", "timestamp_us"))
     late = r.where(F.col("timestamp_us") < F.col("prev_timestamp_us"))
-    return late.select(
-        "track_id",
-        "seq",
-        "timestamp_us",
-        "prev_seq",
-        "prev_timestamp_us",
-        ((F.col("timestamp_us") - F.col("prev_timestamp_us")) / F.lit(1e6)).alias("dt_s"),
-    )
+    return late.select("track_id", "seq", "timestamp_us", "prev_seq", "prev_timestamp_us", "dt_s")
 
 
 def state_health_check_job(spark: SparkSession, tables: str) -> DataFrame:
