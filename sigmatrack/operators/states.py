@@ -17,9 +17,10 @@ def min_eigenvalue(cov: pd.Series) -> pd.Series:
     finite values give null.
     """
     out = np.full(len(cov), np.nan)
-    ok = np.array([v is not None and len(v) == 25 and np.all(np.isfinite(v)) for v in cov], dtype=bool)
+    mats = [None if v is None else np.asarray(v, dtype=np.float64) for v in cov]
+    ok = np.array([m is not None and m.size == 25 and bool(np.all(np.isfinite(m))) for m in mats], dtype=bool)
     if ok.any():
-        m = np.stack([np.asarray(v, dtype=np.float64) for v, good in zip(cov, ok) if good]).reshape(-1, 5, 5)
+        m = np.stack([v for v, good in zip(mats, ok) if good]).reshape(-1, 5, 5)
         sym = (m + np.swapaxes(m, 1, 2)) / 2.0
         out[ok] = np.linalg.eigvalsh(sym)[:, 0]
     return pd.Series(np.where(ok, out, None), dtype="object").astype("float64")
@@ -31,7 +32,7 @@ def health_check(states: DataFrame) -> DataFrame:
     The last three are null unless the covariance has 25 finite values.
     """
     both = F.concat(F.col("x"), F.col("cov"))
-    finite = F.forall(both, lambda v: ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
+    finite = F.forall(both, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), F.lit(False)))
     good = (F.size("cov") == 25) & F.col("finite")
     pairs = [(i, j) for i in range(5) for j in range(i + 1, 5)]
     asym = F.greatest(*[F.abs(F.get("cov", i * 5 + j) - F.get("cov", j * 5 + i)) for i, j in pairs])

@@ -218,3 +218,57 @@ def test_fused_estimates_beat_raw_readings_on_smooth_tracks(spark):
         F.sqrt(F.avg((F.col("p1") - F.col("ground_truth.px")) ** 2)).alias("raw"),
     ).collect()[0]
     assert score["est"] < score["raw"]
+
+
+def test_health_check_flags_bad_states(spark):
+    from sigmatrack.operators.states import health_check
+
+    eye = [1.0 if i % 6 == 0 else 0.0 for i in range(25)]
+    asym = list(eye)
+    asym[1] = 1e-3
+    indefinite = list(eye)
+    indefinite[0] = -1.0
+    rows = [
+        (1, [0.0] * 5, eye),
+        (2, [0.0] * 4, eye),
+        (3, [float("nan")] + [0.0] * 4, eye),
+        (4, [0.0] * 5, eye[:24]),
+        (5, [0.0] * 5, asym),
+        (6, [0.0] * 5, indefinite),
+        (7, [None] + [0.0] * 4, eye),
+    ]
+    df = spark.createDataFrame(rows, "track_id bigint, x array<double>, cov array<double>")
+    got = {r["track_id"]: r for r in health_check(df).collect()}
+    assert got[1]["positive_definite"] and got[1]["max_asymmetry"] == 0.0 and got[1]["min_eigenvalue"] == 1.0
+    assert got[2]["x_len"] == 4 and got[2]["finite"]
+    assert not got[3]["finite"] and got[3]["min_eigenvalue"] is None
+    assert got[4]["cov_len"] == 24 and got[4]["positive_definite"] is None
+    assert abs(got[5]["max_asymmetry"] - 1e-3) < 1e-15
+    assert got[6]["positive_definite"] is False and got[6]["min_eigenvalue"] == -1.0
+    assert got[7]["finite"] is False
+
+
+def test_predict_to_time_lands_on_the_common_time(spark):
+    rows = trk.predict_to_time_job(spark, SMALL).collect()
+    snaps = trk.current_states(spark, SMALL).collect()
+    assert len(rows) == len(snaps) == len({r["track_id"] for r in snaps})
+    assert all(r["timestamp_us"] == trk.END_OF_DAY_US for r in rows)
+    seqs = {r["track_id"]: r["seq"] for r in snaps}
+    assert all(r["seq"] == seqs[r["track_id"]] for r in rows)
+
+
+def test_kafka_track_accuracy_brute_force(spark):
+    report = fusion.kafka_fusion_batch_job(spark, SMALL).collect()
+    got = {r["track_key"]: r for r in fusion.kafka_track_accuracy_job(spark, SMALL).collect()}
+    by = {}
+    for r in report:
+        if r["px_gt"] is not None and r["py_gt"] is not None:
+            by.setdefault(r["track_key"], []).append(r)
+    assert got.keys() == by.keys()
+    for k, rs in by.items():
+        n = len(rs)
+        assert got[k]["n"] == n
+        want = math.sqrt(sum((r["px"] - r["px_gt"]) ** 2 for r in rs) / n)
+        assert math.isclose(got[k]["est_rmse_px"], want, rel_tol=1e-9)
+        want = math.sqrt(sum((r["p2"] - r["py_gt"]) ** 2 for r in rs) / n)
+        assert math.isclose(got[k]["raw_rmse_py"], want, rel_tol=1e-9)
