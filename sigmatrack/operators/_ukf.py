@@ -18,10 +18,11 @@ Conventions kept on purpose (they change the numbers against a textbook UKF):
 
 ``step_one`` is the same step for one track in plain floats, for when a long
 track advances alone and NumPy's per-call cost would dominate. Both forms use
-the same formulas in the same order (explicit Cholesky factor, explicit
-inverse, sums in sigma-point order) and take trigonometric values from the
-same NumPy kernels, so they give identical bits: a track's estimates do not
-depend on which other tracks share its batch.
+the same formulas in the same order (sums in sigma-point order, products
+written out), take trigonometric values from the same NumPy kernels and the
+Cholesky factor and inverse from the same LAPACK calls (which treat each
+matrix of a stack on its own), so they give identical bits: a track's
+estimates do not depend on which other tracks share its batch.
 """
 
 from __future__ import annotations
@@ -80,49 +81,13 @@ def init_state(sensor_is_radar, z, params):
 
 
 def _cholesky(P):
-    """Lower Cholesky factors of (n, 5, 5) matrices, column by column, from the lower triangle."""
-    n = P.shape[0]
-    L = np.zeros((n, N_X, N_X))
-    for j in range(N_X):
-        s = P[:, j, j].copy()
-        for k in range(j):
-            s = s - L[:, j, k] * L[:, j, k]
-        if not np.all(s > 0.0):
-            raise np.linalg.LinAlgError("Matrix is not positive definite")
-        d = np.sqrt(s)
-        L[:, j, j] = d
-        for i in range(j + 1, N_X):
-            s = P[:, i, j].copy()
-            for k in range(j):
-                s = s - L[:, i, k] * L[:, j, k]
-            L[:, i, j] = s / d
-    return L
+    """Lower Cholesky factors of (n, 5, 5) matrices (LAPACK, each matrix on its own)."""
+    return np.linalg.cholesky(P)
 
 
 def _inverse(S):
-    """Inverses of (n, m, m) matrices, m = 2 or 3, by cofactors."""
-    m = S.shape[1]
-    out = np.empty_like(S)
-    if m == 2:
-        a, b, c, d = S[:, 0, 0], S[:, 0, 1], S[:, 1, 0], S[:, 1, 1]
-        det = a * d - b * c
-        if np.any(det == 0.0):
-            raise np.linalg.LinAlgError("Singular matrix")
-        out[:, 0, 0], out[:, 0, 1], out[:, 1, 0], out[:, 1, 1] = d / det, -b / det, -c / det, a / det
-        return out
-    a, b, c = S[:, 0, 0], S[:, 0, 1], S[:, 0, 2]
-    d, e, f = S[:, 1, 0], S[:, 1, 1], S[:, 1, 2]
-    g, h, i = S[:, 2, 0], S[:, 2, 1], S[:, 2, 2]
-    A = e * i - f * h
-    B = f * g - d * i
-    C = d * h - e * g
-    det = a * A + b * B + c * C
-    if np.any(det == 0.0):
-        raise np.linalg.LinAlgError("Singular matrix")
-    out[:, 0, 0], out[:, 0, 1], out[:, 0, 2] = A / det, (c * h - b * i) / det, (b * f - c * e) / det
-    out[:, 1, 0], out[:, 1, 1], out[:, 1, 2] = B / det, (a * i - c * g) / det, (c * d - a * f) / det
-    out[:, 2, 0], out[:, 2, 1], out[:, 2, 2] = C / det, (b * g - a * h) / det, (a * e - b * d) / det
-    return out
+    """Inverses of (n, m, m) matrices (LAPACK, each matrix on its own)."""
+    return np.linalg.inv(S)
 
 
 def _matmul(A, B):
@@ -268,52 +233,26 @@ def first_failing(fn, n, *arrays):
 
 
 def _cholesky_one(P):
-    L = [0.0] * 25
-    for j in range(5):
-        s = P[j * 5 + j]
-        for k in range(j):
-            s = s - L[j * 5 + k] * L[j * 5 + k]
-        if not s > 0.0:
-            raise np.linalg.LinAlgError("Matrix is not positive definite")
-        d = math.sqrt(s)
-        L[j * 5 + j] = d
-        for i in range(j + 1, 5):
-            s = P[i * 5 + j]
-            for k in range(j):
-                s = s - L[i * 5 + k] * L[j * 5 + k]
-            L[i * 5 + j] = s / d
-    return L
+    """Lower Cholesky factor of a 25-value row-major matrix, by the same LAPACK call as ``_cholesky``."""
+    return np.linalg.cholesky(np.array(P).reshape(1, 5, 5))[0].reshape(-1).tolist()
 
 
 def _inverse_one(S, m):
-    if m == 2:
-        a, b, c, d = S
-        det = a * d - b * c
-        if det == 0.0:
-            raise np.linalg.LinAlgError("Singular matrix")
-        return [d / det, -b / det, -c / det, a / det]
-    a, b, c, d, e, f, g, h, i = S
-    A = e * i - f * h
-    B = f * g - d * i
-    C = d * h - e * g
-    det = a * A + b * B + c * C
-    if det == 0.0:
-        raise np.linalg.LinAlgError("Singular matrix")
-    return [
-        A / det, (c * h - b * i) / det, (b * f - c * e) / det,
-        B / det, (a * i - c * g) / det, (c * d - a * f) / det,
-        C / det, (b * g - a * h) / det, (a * e - b * d) / det,
-    ]
-
-
-def _outer_sum_one(a, b, p, q):
-    """Sum over rows k of (WI * a[k][i]) * b[k][j], in row order, as a p x q row-major list."""
+    """Inverse of an m x m row-major matrix, by the same LAPACK call as ``_inverse``."""
+    return np.linalg.inv(np.array(S).reshape(1, m, m))[0].reshape(-1).tolist()
+
+
+def _outer_sum_one(a, b):
+    """Sum over rows k of (WI * a[k][i]) * b[k][j], in row order, as a row-major list."""
+    a_cols = list(zip(*[[WI * v for v in row] for row in a]))
+    b_cols = list(zip(*b))
     out = []
-    for i in range(p):
-        for j in range(q):
-            acc = (WI * a[0][i]) * b[0][j]
-            for k in range(1, len(a)):
-                acc = acc + (WI * a[k][i]) * b[k][j]
+    for ai in a_cols:
+        a0, a_rest = ai[0], ai[1:]
+        for bj in b_cols:
+            acc = a0 * bj[0]
+            for u, v in zip(a_rest, bj[1:]):
+                acc = acc + u * v
             out.append(acc)
     return out
 
@@ -371,7 +310,7 @@ def step_one(x, P, dt, is_radar, z, prm):
         x_pred.append(acc)
     p0 = pred[0]
     d = [[p[0] - p0[0], p[1] - p0[1], p[2] - p0[2], _wrap(p[3] - p0[3]), p[4] - p0[4]] for p in pred[1:]]
-    P_pred = _outer_sum_one(d, d, 5, 5)
+    P_pred = _outer_sum_one(d, d)
 
     if is_radar:
         m = 3
@@ -403,10 +342,10 @@ def step_one(x, P, dt, is_radar, z, prm):
         row = [q[i] - q0[i] for i in range(m)]
         row[1] = _wrap(row[1])
         e.append(row)
-    S = _outer_sum_one(e, e, m, m)
+    S = _outer_sum_one(e, e)
     for i in range(m):
         S[i * m + i] = S[i * m + i] + noise[i] * noise[i]
-    T = _outer_sum_one(d, e, 5, m)
+    T = _outer_sum_one(d, e)
     Si = _inverse_one(S, m)
     K = []
     for i in range(5):

@@ -34,7 +34,7 @@ INTERNAL = (KIND, PARAM, STATE_X, STATE_COV)
 ESTIMATE_NAMES = ("px", "py", "vel", "yaw", "yaw_rate")
 # When this few tracks remain active in a batch, each is finished in a scalar
 # loop (``_ukf.step_one``, bit-identical to the vectorised step).
-SCALAR_TRACKS = 5
+SCALAR_TRACKS = 6
 
 
 def _same_as_prev(arr) -> np.ndarray:
