@@ -182,13 +182,13 @@ def predict_to_time_job(spark: SparkSession, tables: str, at_us: int = END_OF_DA
 def update_lidar_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current states advanced to their next reading where it is lidar."""
     s = current_states(spark, tables).select(*STATE_COLUMNS)
-    return TR.update_lidar(s, distinct_readings(spark, tables)).select(*STATE_COLUMNS, "updated")
+    return TR.update_lidar(s, readings(spark, tables)).select(*STATE_COLUMNS, "updated")
 
 
 def update_radar_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current states advanced to their next reading where it is radar."""
     s = current_states(spark, tables).select(*STATE_COLUMNS)
-    return TR.update_radar(s, distinct_readings(spark, tables)).select(*STATE_COLUMNS, "updated")
+    return TR.update_radar(s, readings(spark, tables)).select(*STATE_COLUMNS, "updated")
 
 
 def resume_tracking(spark: SparkSession, tables: str) -> DataFrame:
@@ -311,12 +311,13 @@ def sensor_ablation_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per track, fused vs lidar-only vs radar-only position RMSE.
 
     One tracker pass: each reading enters the 'fused' track and the track of
-    its own sensor's mode, keyed by (mode, track_id).
+    its own sensor's mode, keyed by (mode, track_id); the modes are added
+    after the shuffle, so each reading is shuffled once.
     """
     r = readings(spark, tables, with_truth=True)
     own = F.when(F.col("sensor_type") == F.lit("L"), F.lit("lidar")).otherwise(F.lit("radar"))
-    modes = r.withColumn("mode", F.explode(F.array(F.lit("fused"), own)))
-    est = _scored(TR.track(modes, key=("mode", "track_id")))
+    modes = ("mode", F.array(F.lit("fused"), own))
+    est = _scored(TR.track(r, key=("mode", "track_id"), fan_out=modes))
     pos = F.col("_has_pos")
     g = est.groupBy("track_id", "mode").agg(
         F.count(F.when(pos, 1)).alias("n"),
@@ -329,14 +330,17 @@ def sensor_ablation_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
 def profile_sweep_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pooled estimate RMSE for every noise profile, all profiles in one tracker pass.
 
-    Each reading is tracked once per profile, keyed by (profile_id, track_id).
+    Each reading is tracked once per profile, keyed by (profile_id, track_id);
+    the profiles are added after the shuffle, so each reading is shuffled once.
     """
     profs = profiles(spark, tables)
     configs = {pid: cfg for pid, (_, cfg) in profs.items()}
     r = readings(spark, tables, with_truth=True)
     ids = sorted(configs)
-    swept = r.withColumn("profile_id", F.explode(F.array(*[F.lit(i) for i in ids])))
-    est = _scored(TR.track(swept, key=("profile_id", "track_id"), profiles=configs, profile_col="profile_id"))
+    sweep = ("profile_id", F.array(*[F.lit(i) for i in ids]))
+    est = _scored(
+        TR.track(r, key=("profile_id", "track_id"), profiles=configs, profile_col="profile_id", fan_out=sweep)
+    )
     g = est.groupBy("profile_id").agg(*_accuracy_aggs())
     names = load(spark, tables, "filter_profiles").select("profile_id", "name")
     return g.join(names, "profile_id").select(

@@ -205,6 +205,10 @@ def test_profile_settings_and_sweep(spark):
     swept = readings_df(spark, rows).withColumn("profile_id", F.explode(F.array(F.lit(1), F.lit(2))))
     both = TR.track(swept, key=("profile_id", "track_id"), profiles={1: FilterConfig(), 2: cfg},
                     profile_col="profile_id").collect()
+    fanned = TR.track(readings_df(spark, rows), key=("profile_id", "track_id"), profiles={1: FilterConfig(), 2: cfg},
+                      profile_col="profile_id", fan_out=("profile_id", F.array(F.lit(1), F.lit(2)))).collect()
+    by_key = {(r["profile_id"], r["track_id"], r["seq"]): (r["px"], r["cov"]) for r in both}
+    assert {(r["profile_id"], r["track_id"], r["seq"]): (r["px"], r["cov"]) for r in fanned} == by_key
     default = reference_by_track(rows)
     for r in both:
         ref = default if r["profile_id"] == 1 else want
