@@ -160,3 +160,20 @@ WITH files AS (
 )
 SELECT path, group_path, lines FROM groups WHERE members > 1
 """
+
+# Every message of both topics with key, value and topic as text.
+DECODED_MESSAGES_SQL = f"""
+SELECT CAST(topic AS VARCHAR) AS topic, "partition", "offset",
+       {_DECODED.format(c="key")} AS key, {_DECODED.format(c="value")} AS value
+FROM sensor_messages
+"""
+
+# Sensor-data messages whose key bytes and value bytes repeat.
+RETRIED_MESSAGES_SQL = f"""
+WITH groups AS (
+  SELECT key, value, count(*) AS copies, list("offset" ORDER BY "offset") AS offsets
+  FROM sensor_messages WHERE topic = 'sensor-data' AND value IS NOT NULL
+  GROUP BY key, value HAVING count(*) >= 2
+)
+SELECT {_DECODED.format(c="key")} AS track_key, {_DECODED.format(c="value")} AS value, copies, offsets FROM groups
+"""

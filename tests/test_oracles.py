@@ -10,6 +10,8 @@ from oracle import assert_matches
 
 CASES = [
     (ingest.read_kafka_job, ingest_sql.TOPIC_LINES_SQL, ("partition", "seq")),
+    (ingest.decode_payload_job, ingest_sql.DECODED_MESSAGES_SQL, ("topic", "partition", "offset")),
+    (ingest.retried_messages_job, ingest_sql.RETRIED_MESSAGES_SQL, ("track_key", "value")),
     (ingest.with_sensor_type_job, ingest_sql.SENSOR_TAG_SQL, ("partition", "seq")),
     (ingest.with_timestamp_job, ingest_sql.LINE_TIMESTAMP_SQL, ("partition", "seq")),
     (ingest.with_measurement_job, ingest_sql.LINE_MEASUREMENT_SQL, ("partition", "seq")),
