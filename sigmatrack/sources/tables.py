@@ -36,3 +36,19 @@ def load_stream(spark: SparkSession, folder: str, name: str, **options) -> DataF
         return reader.parquet(path)
     parent, base = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", base).parquet(parent)
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow batch input round-robin before CPU-heavy work such as parsing.
+
+    An input with fewer partitions than the session's default parallelism
+    (one small file, one row group) would otherwise be parsed by one task.
+    Wide inputs, the normal case at scale, pass unchanged, so no shuffle is
+    added there. Streaming DataFrames pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
