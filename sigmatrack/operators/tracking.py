@@ -97,21 +97,20 @@ def track(
       ``cov``) seeds tracks from saved states; readings whose ``resume_col``
       is not above the state's are skipped.
     * ``fan_out = (column, array expression)`` runs each reading in several
-      tracks at once (one per array element, e.g. one per noise profile):
-      the column, which must be part of ``key``, is exploded after the
-      shuffle, which is on the other key columns, so each reading crosses
-      the network once.
+      tracks at once (one per array element, e.g. one per noise profile).
+      The column, which must be part of ``key``, is exploded before the
+      shuffle, so the copies of one long track land in different tasks and
+      run in parallel. The shuffle grows by the fan-out factor, but a
+      reading costs far more to filter than to move.
     """
     key = _as_list(key)
     order_by = _as_list(order_by)
     params, profile_ids = _profile_table(config, profiles)
     if profile_ids is not None and profile_col not in key:
         raise ValueError("profile_col must be one of the key columns")
-    partition_cols = key
     if fan_out is not None:
         if fan_out[0] not in key or initial_states is not None:
             raise ValueError("the fan-out column must be a key column, and saved states cannot be fanned out")
-        partition_cols = [k for k in key if k != fan_out[0]]
 
     def with_params(frame: DataFrame) -> DataFrame:
         if profile_ids is None:
@@ -120,8 +119,9 @@ def track(
         return frame.withColumn(PARAM, F.coalesce(lookup[F.col(profile_col)], F.lit(-1)))
 
     df = measurements.withColumn(KIND, F.lit(1))
-    if fan_out is None:
-        df = with_params(df)
+    if fan_out is not None:
+        df = df.withColumn(fan_out[0], F.explode(fan_out[1]))
+    df = with_params(df)
     if initial_states is not None:
         if resume_col is None:
             resume_col = order_by[0]
@@ -140,9 +140,7 @@ def track(
         df = df.unionByName(seeds, allowMissingColumns=True)
 
     n_parts = num_partitions or _shuffle_partitions(df)
-    df = df.repartition(n_parts, *partition_cols)
-    if fan_out is not None:
-        df = with_params(df.withColumn(fan_out[0], F.explode(fan_out[1])))
+    df = df.repartition(n_parts, *key)
     df = df.sortWithinPartitions(*key, KIND, *order_by)
 
     passthrough = [f for f in df.schema.fields if f.name not in INTERNAL and f.name not in ESTIMATE_NAMES + ("cov",)]

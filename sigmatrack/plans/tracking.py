@@ -312,7 +312,7 @@ def sensor_ablation_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
 
     One tracker pass: each reading enters the 'fused' track and the track of
     its own sensor's mode, keyed by (mode, track_id); the modes are added
-    after the shuffle, so each reading is shuffled once.
+    before the shuffle, so a long track's modes run in different tasks.
     """
     r = readings(spark, tables, with_truth=True)
     own = F.when(F.col("sensor_type") == F.lit("L"), F.lit("lidar")).otherwise(F.lit("radar"))
@@ -331,7 +331,8 @@ def profile_sweep_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pooled estimate RMSE for every noise profile, all profiles in one tracker pass.
 
     Each reading is tracked once per profile, keyed by (profile_id, track_id);
-    the profiles are added after the shuffle, so each reading is shuffled once.
+    the profiles are added before the shuffle, so a long track's profiles run
+    in different tasks.
     """
     profs = profiles(spark, tables)
     configs = {pid: cfg for pid, (_, cfg) in profs.items()}

@@ -3,7 +3,7 @@
 import numpy as np
 
 from conftest import tables
-from reference_filter import run_track
+from brute_filter import run_track
 from sigmatrack.operators.parse import parse_measurements
 from sigmatrack.operators.validate import validate_measurements
 from sigmatrack.plans import fusion
@@ -13,7 +13,7 @@ from sigmatrack.sources.logs import log_lines
 SMALL = tables("sf0.001")
 
 
-def _check_against_reference(valid_rows, report_rows, key_of, order_of, report_key):
+def _check_against_brute_force(valid_rows, report_rows, key_of, order_of, report_key):
     by_track = {}
     for r in valid_rows:
         by_track.setdefault(key_of(r), []).append(r)
@@ -41,11 +41,11 @@ def _check_against_reference(valid_rows, report_rows, key_of, order_of, report_k
     assert agreeing >= 0.9 * len(rels)
 
 
-def test_topic_replay_matches_reference(spark, scratch_dir):
+def test_topic_replay_matches_brute_filter(spark, scratch_dir):
     messages = spark.read.parquet(f"{SMALL}/sensor_messages.parquet")
     report = fusion.kafka_fusion_batch(spark, messages, f"{scratch_dir}/r", f"{scratch_dir}/q").collect()
     valid = validate_measurements(parse_measurements(kafka_lines(messages)), on_error="drop").collect()
-    _check_against_reference(
+    _check_against_brute_force(
         valid, report,
         key_of=lambda r: r["track_key"],
         order_of=lambda r: (r["seq"], r["partition"]),
@@ -54,11 +54,11 @@ def test_topic_replay_matches_reference(spark, scratch_dir):
     assert all(r["px_gt"] is None or isinstance(r["px_gt"], float) for r in report)
 
 
-def test_log_replay_matches_reference(spark, scratch_dir):
+def test_log_replay_matches_brute_filter(spark, scratch_dir):
     logs = spark.read.parquet(f"{SMALL}/sensor_logs.parquet")
     report = fusion.log_replay_fusion(spark, logs, f"{scratch_dir}/r", f"{scratch_dir}/q").collect()
     valid = validate_measurements(parse_measurements(log_lines(logs)), on_error="drop", describe=("track_key", "seq")).collect()
-    _check_against_reference(
+    _check_against_brute_force(
         valid, report,
         key_of=lambda r: r["track_key"],
         order_of=lambda r: r["seq"],

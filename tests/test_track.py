@@ -1,4 +1,4 @@
-"""The tracker against the brute-force reference filter, hand-derived cases and its own invariants."""
+"""The tracker against the brute-force filter, hand-derived cases and its own invariants."""
 
 import math
 
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from reference_filter import run_track
+from brute_filter import run_track
 from sigmatrack.config import FilterConfig
 from sigmatrack.operators import tracking as TR
 from sigmatrack.operators import _ukf
@@ -70,7 +70,7 @@ def edge_tracks():
     return rows
 
 
-def reference_by_track(rows, order=lambda r: r[1], **cfg):
+def brute_by_track(rows, order=lambda r: r[1], **cfg):
     by = {}
     for r in rows:
         by.setdefault(r[0], {})[r[1]] = r
@@ -118,10 +118,10 @@ def test_wrap_maps_pi_to_minus_pi():
     assert abs(_ukf.wrap_angle(np.array([3 * math.pi / 2]))[0] + math.pi / 2) < 1e-12
 
 
-def test_track_matches_reference_filter_on_edge_cases(spark):
+def test_track_matches_brute_filter_on_edge_cases(spark):
     rows = edge_tracks()
     got = collect_estimates(TR.track(readings_df(spark, rows)))
-    want = reference_by_track(rows)
+    want = brute_by_track(rows)
     assert set(got) == set(want)
     for k, (x, P) in want.items():
         assert_close(got[k][0], x)
@@ -152,8 +152,8 @@ def test_track_across_small_arrow_batches(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_track_on_sample_readings_matches_reference(spark, scale):
-    """Every track agrees with the reference filter until rounding-level noise first appears.
+def test_track_on_sample_readings_matches_brute_filter(spark, scale):
+    """Every track agrees with the brute-force filter until rounding-level noise first appears.
 
     Tracks near the turning threshold or an angle wrap amplify last-bit
     differences between any two implementations (here: explicit factor and
@@ -164,7 +164,7 @@ def test_track_on_sample_readings_matches_reference(spark, scale):
     r = spark.read.parquet(f"{tables(scale)}/readings.parquet")
     rows = [(x.track_id, x.seq, x.sensor_type, x.timestamp_us, tuple(x.raw_measurements)) for x in r.collect()]
     got = collect_estimates(TR.track(r.select("track_id", "seq", "sensor_type", "timestamp_us", "raw_measurements")))
-    want = reference_by_track(rows)
+    want = brute_by_track(rows)
     assert set(got) == set(want)
     by_track = {}
     for (tid, seq) in sorted(want):
@@ -185,7 +185,7 @@ def test_track_on_sample_readings_matches_reference(spark, scale):
 def test_event_time_order(spark):
     rows = edge_tracks()
     got = collect_estimates(TR.track(readings_df(spark, rows), order_by=("timestamp_us", "sensor_type", "seq")))
-    want = reference_by_track(rows, order=lambda r: (r[3], r[2], r[1]))
+    want = brute_by_track(rows, order=lambda r: (r[3], r[2], r[1]))
     for k, (x, _) in want.items():
         assert_close(got[k][0], x)
 
@@ -197,7 +197,7 @@ def test_profile_settings_and_sweep(spark):
                        init_cov_diag=(1, 1, 4, 1, 1))
     kw = dict(std_a=1.5, std_yawdd=0.6, lidar_std=(0.2, 0.1), radar_std=(0.5, 0.05, 0.4), threshold=0.01,
               init_diag=(1, 1, 4, 1, 1))
-    want = reference_by_track(rows, **kw)
+    want = brute_by_track(rows, **kw)
     got = collect_estimates(TR.track(readings_df(spark, rows), config=cfg))
     for k, (x, _) in want.items():
         assert_close(got[k][0], x)
@@ -209,7 +209,7 @@ def test_profile_settings_and_sweep(spark):
                       profile_col="profile_id", fan_out=("profile_id", F.array(F.lit(1), F.lit(2)))).collect()
     by_key = {(r["profile_id"], r["track_id"], r["seq"]): (r["px"], r["cov"]) for r in both}
     assert {(r["profile_id"], r["track_id"], r["seq"]): (r["px"], r["cov"]) for r in fanned} == by_key
-    default = reference_by_track(rows)
+    default = brute_by_track(rows)
     for r in both:
         ref = default if r["profile_id"] == 1 else want
         assert_close([r["px"], r["py"], r["vel"]], ref[(r["track_id"], r["seq"])][0][:3])
@@ -217,7 +217,7 @@ def test_profile_settings_and_sweep(spark):
 
 def test_resume_from_saved_states(spark):
     rows = circle_track(31, 20, 100_000, 10.0, 0.4) + circle_track(32, 10, 100_000, 12.0, 0.1)
-    full = reference_by_track(rows)
+    full = brute_by_track(rows)
     x9, P9 = full[(31, 9)]
     states = spark.createDataFrame(
         [(31, 9, T0 + 9 * 100_000, [float(v) for v in x9], [float(v) for v in P9.reshape(-1)])],
@@ -250,13 +250,13 @@ def test_failure_names_the_track(spark):
         TR.track(readings_df(spark, rows), initial_states=bad, resume_col="seq").collect()
 
 
-def test_predict_and_updates_match_reference(spark):
+def test_predict_and_updates_match_brute_filter(spark):
     x = [1.0, 2.0, 3.0, 0.4, 0.2]
     P = [float(v) for v in (np.eye(5) * 0.3 + 0.01).reshape(-1)]
     states = spark.createDataFrame([(1, 3, T0, x, P), (2, 4, T0, x, P), (3, 9, T0, x, P)],
                                    "track_id bigint, seq bigint, timestamp_us bigint, x array<double>, cov array<double>")
     pred = TR.predict_tracks(states, dt=1.5).collect()
-    _, xm, Pm = __import__("reference_filter").predict(np.array(x), np.array(P).reshape(5, 5), 1.5)
+    _, xm, Pm = __import__("brute_filter").predict(np.array(x), np.array(P).reshape(5, 5), 1.5)
     for r in pred:
         assert_close(r["x"], xm)
         assert_close(r["cov"], Pm.reshape(-1))
