@@ -272,3 +272,16 @@ def test_kafka_track_accuracy_brute_force(spark):
         assert math.isclose(got[k]["est_rmse_px"], want, rel_tol=1e-9)
         want = math.sqrt(sum((r["p2"] - r["py_gt"]) ** 2 for r in rs) / n)
         assert math.isclose(got[k]["raw_rmse_py"], want, rel_tol=1e-9)
+
+
+def test_spread_if_narrow_keeps_every_row(spark):
+    from sigmatrack.sources.tables import spread_if_narrow
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1).withColumn("v", F.col("id") * 3)
+    spread = spread_if_narrow(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, narrow.collect()))
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert spread_if_narrow(wide) is wide
+    assert spread_if_narrow(narrow, min_partitions=1) is narrow
