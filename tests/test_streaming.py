@@ -38,12 +38,13 @@ def _rows(df, key):
 
 
 def _assert_same(a, b, cols):
+    """Equal keys and values, doubles bit for bit: the stream runs the batch scan's scalar step."""
     assert a.keys() == b.keys()
     for k in a:
         for c in cols:
             x, y = a[k][c], b[k][c]
             if isinstance(x, float) or isinstance(x, list):
-                np.testing.assert_allclose(np.asarray(x, float), np.asarray(y, float), rtol=1e-9, atol=1e-9)
+                assert np.array_equal(np.asarray(x, float), np.asarray(y, float), equal_nan=True), (k, c, x, y)
             else:
                 assert x == y, (k, c, x, y)
 
