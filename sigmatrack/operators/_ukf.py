@@ -104,9 +104,19 @@ def _weighted_sum(points):
 
 
 def _weighted_outer_sum(a, b):
-    """Sum over points 1..14 of ``(w * a_k) b_k^T``, added in point order."""
-    terms = (WI * a)[:, :, :, None] * b[:, :, None, :]
-    return np.cumsum(terms, axis=1)[:, -1]
+    """Sum over points 1..14 of ``(w * a_k) b_k^T``, added in point order.
+
+    Both forms below add the points one after another, so they give the same
+    bits. The cumulative sum is quicker for a few tracks; the running sum,
+    which never holds all the terms at once, for many.
+    """
+    wa = WI * a
+    if a.shape[0] < 48:
+        return np.cumsum(wa[:, :, :, None] * b[:, :, None, :], axis=1)[:, -1]
+    acc = wa[:, 0, :, None] * b[:, 0, None, :]
+    for k in range(1, a.shape[1]):
+        acc = acc + wa[:, k, :, None] * b[:, k, None, :]
+    return acc
 
 
 def predict(x, P, dt, params):
