@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,14 @@ from sigmatrack.session import run_dir
 
 #: Rows turned into Python objects at a time, so that a batch of long texts is not copied whole.
 ROWS_AT_ONCE = 256
+ODD = 0x9E3779B97F4A7C15
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the differences between 64-bit integers over all their bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

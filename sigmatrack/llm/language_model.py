@@ -24,11 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmatrack.llm.common import byte_rows, written
+from sigmatrack.llm.common import ODD, byte_rows, mix, written
 
 #: Tokens in a block, and distinct n-grams in a count bucket, on average.
 BLOCK_TOKENS, BUCKET_KEYS = 500_000, 1_000_000
-_ODD = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BLOCK = "block bigint, tuning boolean, n_keys bigint, ids array<bigint>, train binary, sizes binary, vocab binary, tokens binary"
 
@@ -54,29 +53,22 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], inverse.reshape(keys.shape)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread the differences between 64-bit integers over all their bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 @functools.lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     """A random 64-bit value for each byte; A-Z share those of a-z, white space has none."""
     low = np.arange(256)
     low[65:91] += 32
-    values = _mix((low.astype(np.uint64) + np.uint64(1)) * np.uint64(_ODD))
+    values = mix((low.astype(np.uint64) + np.uint64(1)) * np.uint64(ODD))
     values[_SPACE] = 0
     return values
 
 
 @functools.lru_cache(maxsize=2)
 def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _ODD, np.uint64)])
+    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, ODD, np.uint64)])
 
 
-END, START = (int(x) for x in _mix(np.array([1, 2], np.uint64)))
+END, START = (int(x) for x in mix(np.array([1, 2], np.uint64)))
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +82,7 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
     powers = _powers(max(4096, 1 << int(place.max()).bit_length()))
-    hashes = _mix(np.add.reduceat(_byte_values()[data] * powers[place], starts)) if len(starts) else np.empty(0, np.uint64)
+    hashes = mix(np.add.reduceat(_byte_values()[data] * powers[place], starts)) if len(starts) else np.empty(0, np.uint64)
     borders = np.cumsum([len(t) + 1 for t in texts])
     upto = np.searchsorted(starts, borders)
     return np.insert(hashes, upto, np.uint64(END)), np.diff(upto, prepend=0) + 1
@@ -107,7 +99,7 @@ def ngram_keys(words: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
         keys.append((grams & ~np.uint64(3)) | np.uint64(k))
         before = np.r_[np.uint64(START), grams[:-1]]
         before[first] = START
-        grams = _mix(before * np.uint64(_ODD) + words)
+        grams = mix(before * np.uint64(ODD) + words)
     return np.stack(keys)
 
 

@@ -9,7 +9,9 @@ from sigmatrack.llm.decontaminate import contamination
 from sigmatrack.llm.embedding_links import near_vectors
 from sigmatrack.llm.language_model import text_scores
 from sigmatrack.llm.license_scan import licences
+from sigmatrack.llm.main_text import main_text
 from sigmatrack.llm.secret_scan import find_secrets
+from sigmatrack.llm.segmentations import decoded, segmentations
 from sigmatrack.llm.simhash import near_duplicates
 from sigmatrack.llm.token_counts import token_counts
 from sigmatrack.llm.toxicity import fit, toxicity
@@ -19,6 +21,11 @@ from sigmatrack.sources.tables import load
 TOXICITY_FOLD = "crc32(cast(cast(doc_id as string) as binary)) % 3"
 
 
+def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(load(spark, folder, "pages"))
+
+
 def text_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under the interpolated model and under single words."""
     return text_scores(load(spark, folder, "documents"))
@@ -36,11 +43,14 @@ def near_duplicate_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores of ``docs`` by a model that learns from two of three folds of the labels."""
+    return toxicity(docs, fit(docs, labels.where(f"{TOXICITY_FOLD} <> 1")))
+
+
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that a document is toxic, with the nearest labelled examples as evidence."""
-    docs = load(spark, folder, "documents")
-    model = fit(docs, load(spark, folder, "labels").where(f"{TOXICITY_FOLD} <> 1"))
-    scored = toxicity(docs, model)
+    scored = toxicity_scores(load(spark, folder, "documents"), load(spark, folder, "labels"))
     return scored.select(
         "doc_id",
         F.expr(f"{TOXICITY_FOLD} = 1").alias("held_out"),
@@ -95,3 +105,9 @@ def licence_job(spark: SparkSession, folder: str) -> DataFrame:
 def token_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts(load(spark, folder, "documents"), limit=1024)
+
+
+def segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, and the length of the text that each decodes to."""
+    found = segmentations(load(spark, folder, "documents"), k=2)
+    return found.withColumn("n_chars", F.length(decoded("ids")))
