@@ -32,6 +32,7 @@ STATE_X = "_st_x"
 STATE_COV = "_st_cov"
 INTERNAL = (KIND, PARAM, STATE_X, STATE_COV)
 ESTIMATE_NAMES = ("px", "py", "vel", "yaw", "yaw_rate")
+N_MEASURED = {"L": 2, "R": 3}
 # When this few tracks remain active in a batch, each is finished in a scalar
 # loop (``_ukf.step_one``, bit-identical to the vectorised step).
 SCALAR_TRACKS = 6
@@ -50,7 +51,7 @@ def _same_as_prev(arr) -> np.ndarray:
 
 
 def _list_to_matrix(arr, width: int) -> np.ndarray:
-    """A list<double> Arrow array as an (n, width) matrix, NaN padded."""
+    """A list<double> Arrow array of at most ``width`` values each as an (n, width) matrix, NaN padded."""
     n = len(arr)
     out = np.full((n, width), np.nan)
     if n == 0:
@@ -92,12 +93,21 @@ class TrackScanner:
             return False
         return all(batch.column(o)[0].as_py() == v for o, v in zip(self.order_cols, c["last_order"]))
 
-    def _fail(self, batch, row, err):
+    def _fail(self, batch, row, err, what="covariance cannot be factorised or inverted"):
+        row = int(row)
         key = {c: batch.column(c)[row].as_py() for c in self.key_cols}
         order = {c: batch.column(c)[row].as_py() for c in self.order_cols}
-        raise _ukf.FilterError(
-            f"track {key}: covariance cannot be factorised or inverted at reading {order}"
-        ) from err
+        raise _ukf.FilterError(f"track {key}: {what} at reading {order}") from err
+
+    def _check(self, batch, wrong, what):
+        """Fail at the first row that is ``wrong``, naming its track."""
+        if wrong.any():
+            self._fail(batch, np.argmax(wrong), None, what)
+
+    @staticmethod
+    def _sizes(arr) -> np.ndarray:
+        """Length of each list, -1 for null."""
+        return pc.fill_null(pc.list_value_length(arr), -1).to_numpy(zero_copy_only=False)
 
     # -- one batch -----------------------------------------------------------
     def process(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -125,10 +135,17 @@ class TrackScanner:
         ts_int = np.asarray(batch.column("timestamp_us").to_numpy(zero_copy_only=False), dtype=np.int64)
         sensor = batch.column("sensor_type").to_numpy(zero_copy_only=False)
         is_radar = np.asarray(sensor == "R", dtype=bool)
+        reading = kind == 1
+        self._check(batch, reading & ~is_radar & (sensor != "L"), "unknown sensor type")
+        expected = np.where(is_radar, N_MEASURED["R"], N_MEASURED["L"])
+        self._check(batch, reading & (self._sizes(batch.column("raw_measurements")) != expected), "wrong number of measured values")
         z = _list_to_matrix(batch.column("raw_measurements"), 3)
         param_idx = np.asarray(batch.column(PARAM).to_numpy(zero_copy_only=False), dtype=np.int64)
+        self._check(batch, reading & (param_idx < 0), "unknown noise profile")
         has_states = STATE_X in batch.schema.names
         if has_states:
+            for name, size in ((STATE_X, 5), (STATE_COV, 25)):
+                self._check(batch, ~reading & (self._sizes(batch.column(name)) != size), "wrong size of the saved state")
             st_x = _list_to_matrix(batch.column(STATE_X), 5)
             st_cov = _list_to_matrix(batch.column(STATE_COV), 25).reshape(n, 5, 5)
         resume = None
@@ -200,6 +217,8 @@ class TrackScanner:
                 out_x[rc], out_P[rc] = x1, P1.reshape(-1, 25)
             emit[r] = True
 
+        finite = np.isfinite(out_x).all(axis=1) & np.isfinite(out_P).all(axis=1)
+        self._check(batch, emit & ~finite, "estimate is not finite")
         last = n - 1
         self.carry = {
             "key": [batch.column(c)[last].as_py() for c in self.key_cols],

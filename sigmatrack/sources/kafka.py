@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from ..functions.parse import decode_utf8
 
 SENSOR_TOPIC = "sensor-data"
+#: Messages in a micro-batch unless the caller says otherwise; they bound what one hot key can bring at once.
+MAX_OFFSETS = 1_000_000
 
 KAFKA_SCHEMA = T.StructType(
     [
@@ -30,6 +32,18 @@ KAFKA_SCHEMA = T.StructType(
 )
 
 
+def source_options(servers: str, topic: str, starting_offsets: str, fail_on_data_loss: bool, **options) -> dict[str, str]:
+    """Options of Spark's Kafka source."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(bool(fail_on_data_loss)).lower(),
+        "maxOffsetsPerTrigger": str(MAX_OFFSETS),
+        **{k: str(v) for k, v in options.items()},
+    }
+
+
 def read_kafka(
     spark: SparkSession,
     servers: str,
@@ -41,18 +55,10 @@ def read_kafka(
     """Subscribe to ``topic`` from the earliest offsets, tolerating deleted offsets.
 
     Extra ``options`` go to the Kafka source, e.g. ``maxOffsetsPerTrigger`` to
-    bound the size of each micro-batch.
+    set the size of each micro-batch.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+    chosen = source_options(servers, topic, starting_offsets, fail_on_data_loss, **options)
+    return spark.readStream.format("kafka").options(**chosen).load()
 
 
 def decode_payload(messages: DataFrame) -> DataFrame:

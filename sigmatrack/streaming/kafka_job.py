@@ -14,7 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ..sources.kafka import SENSOR_TOPIC, read_kafka
+from ..sources.kafka import MAX_OFFSETS, SENSOR_TOPIC, read_kafka
 from .jobs import await_all, start_kafka_fusion
 
 
@@ -26,14 +26,18 @@ def main(argv=None):
     ap.add_argument("--quarantine", required=True, help="folder of the quarantine table")
     ap.add_argument("--checkpoint", required=True, help="checkpoint folder (shared file system)")
     ap.add_argument("--trigger", default="10 seconds", help="micro-batch interval")
-    ap.add_argument("--max-offsets", type=int, default=None, help="maxOffsetsPerTrigger, bounds a micro-batch")
+    ap.add_argument("--max-offsets", type=int, default=MAX_OFFSETS, help="messages in a micro-batch at most")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName("sigmatrack-kafka-fusion").getOrCreate()
-    options = {} if args.max_offsets is None else {"maxOffsetsPerTrigger": str(args.max_offsets)}
-    messages = read_kafka(spark, args.servers, args.topic, **options)
+    messages = read_kafka(spark, args.servers, args.topic, maxOffsetsPerTrigger=args.max_offsets)
     queries = start_kafka_fusion(
-        messages, args.report, args.quarantine, args.checkpoint, trigger={"processingTime": args.trigger}
+        messages,
+        args.report,
+        args.quarantine,
+        args.checkpoint,
+        trigger={"processingTime": args.trigger},
+        topic=args.topic,
     )
     await_all(queries)
 

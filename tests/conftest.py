@@ -9,13 +9,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    """Folder of one scale's tables: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
-    return os.path.join(DATA_DIR, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from conftest import tables
+from folders import tables
 from brute_filter import run_track
 from sigmatrack.operators.parse import parse_measurements
 from sigmatrack.operators.validate import validate_measurements

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from folders import tables
 from sigmatrack.operators.parse import parse_measurements, with_sensor_type
 from sigmatrack.operators.validate import validate_measurements
 from sigmatrack.plans import fusion, ingest

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables
+from folders import tables
 from sigmatrack.plans import ingest, ingest_sql
 from sigmatrack.plans import tracking as trk
 from sigmatrack.plans import tracking_sql

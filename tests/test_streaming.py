@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables
+from folders import tables
 from sigmatrack.operators import tracking as TR
 from sigmatrack.plans import fusion
 from sigmatrack.sources.kafka import KAFKA_SCHEMA

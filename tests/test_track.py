@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from folders import tables
 from brute_filter import run_track
 from sigmatrack.config import FilterConfig
 from sigmatrack.operators import tracking as TR
