@@ -24,7 +24,7 @@ from sigmatrack.llm.page_blocks import Block, PageMaker, blocks
 _PATH, _WORDS, _LENGTHS, _HIDDEN = 256, 48, 6, 20
 _INPUTS = _PATH + _WORDS + _LENGTHS
 #: Made-up pages for training, passes over them, and block vectors held at a time.
-TRAINING_PAGES, PASSES, CELLS = 1500, 8, 40_000
+TRAINING_PAGES, PASSES, CELLS = 1800, 12, 40_000
 
 
 @functools.lru_cache(maxsize=50_000)
@@ -48,7 +48,7 @@ def vectors(found: list[Block]) -> np.ndarray:
     at = np.repeat(np.arange(len(found)), sizes) * _WORDS + (hashes >> np.uint64(8)).astype(np.int64) % _WORDS
     sign = 1.0 - 2.0 * (hashes >> np.uint64(60) & np.uint64(1))
     x[:, _PATH : _PATH + _WORDS] = np.clip(
-            np.bincount(at, sign, len(found) * _WORDS).reshape(-1, _WORDS) / np.sqrt(sizes)[:, None], -1, 1
+            np.bincount(at, sign, len(found) * _WORDS).reshape(-1, _WORDS) / (sizes**0.75)[:, None], -1, 1
         )
     chars = np.array([len(b.text) for b in found])
     ends = [b.text[-1] in ".!?…" for b in found]
@@ -113,7 +113,7 @@ class Labeller:
             kept["states"] = states
         return (states @ self.weights["out"])[:, :, 0]
 
-    def train(self, pages: list[tuple[np.ndarray, np.ndarray]], passes: int, at_once: int = 40) -> None:
+    def train(self, pages: list[tuple[np.ndarray, np.ndarray]], passes: int, at_once: int = 30) -> None:
         """Fit to (vectors, marks) of pages, by gradient descent with momentum and scaled steps."""
         rng = np.random.default_rng(2)
         mean, square, step = {k: 0.0 for k in self.weights}, {k: 0.0 for k in self.weights}, 0

@@ -172,9 +172,9 @@ class PageMaker:
         parts = [f"<{title}>{self._prose(2, 14)}</{title}>"] if self.rng.random() < 0.9 else []
         for _ in range(self.rng.integers(1, 14)):
             kind = self.rng.random()
-            if kind < 0.8:
+            if kind < 0.68:
                 parts.append(f"<p>{self._prose(1, 120)}</p>")
-            elif kind < 0.85:
+            elif kind < 0.75:
                 parts.append(f"<h2>{self._prose(1, 8)}</h2>")
             elif kind < 0.9:
                 parts.append("<ul>" + "".join(f"<li>{self._prose(1, 15)}</li>" for _ in range(self.rng.integers(2, 6))) + "</ul>")
