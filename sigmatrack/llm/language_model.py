@@ -175,7 +175,7 @@ def _counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     """(block, bucket, seen, tuned, n_tokens, n_words): counts for the keys of each block that fall in each bucket.
 
     ``seen`` has the count over all training texts, ``tuned`` the part of it that
-    comes from texts for tuning. The last two columns add up to the training
+    comes from texts for tuning, which only blocks of such texts get. The last two columns add up to the training
     tokens and the distinct words among them.
     """
 
@@ -215,7 +215,7 @@ def _counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
         for i, (r, end) in enumerate(zip(rows, ends)):
             part = at[begin:end]
             total = {"n_tokens": 0, "n_words": 0} if i else {"n_tokens": int(seen[single].sum()), "n_words": int(single.sum())}
-            out.append({"block": r["block"], "bucket": r["bucket"], "seen": pack(seen[part]), "tuned": pack(tuned[part]), **total})
+            out.append({"block": r["block"], "bucket": r["bucket"], "seen": pack(seen[part]), "tuned": pack(tuned[part]) if r["tuning"] else b"", **total})
             begin = end
         return pa.Table.from_pylist(out, schema=_ANSWER)
 
@@ -348,7 +348,7 @@ def text_scores(
             }
         )
 
-    scored = blocks.groupBy(*by_block).cogroup(answers.groupBy(*by_block)).applyInArrow(
+    scored = blocks.groupBy(*by_block).cogroup(answers.drop("tuned").groupBy(*by_block)).applyInArrow(
         score, "id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.select(
