@@ -180,7 +180,11 @@ def radar_space(pred):
 
 
 def correct(x_pred, P_pred, d, zsig, z, noise_std):
-    """Kalman correction from measurement sigma points ``zsig`` (n, 15, m) and reading ``z`` (n, m)."""
+    """Kalman correction from measurement sigma points ``zsig`` (n, 15, m) and reading ``z`` (n, m).
+
+    Returns the corrected mean and covariance, and how far each reading was from
+    the expected one: the innovation squared, in units of its covariance.
+    """
     z_hat = _weighted_sum(zsig)
     e = zsig[:, 1:] - zsig[:, :1]
     e[:, :, 1] = wrap_angle(e[:, :, 1])
@@ -189,34 +193,35 @@ def correct(x_pred, P_pred, d, zsig, z, noise_std):
     for i in range(m):
         S[:, i, i] = S[:, i, i] + noise_std[:, i] * noise_std[:, i]
     T = _weighted_outer_sum(d, e)
-    K = _matmul(T, _inverse(S))
+    S_inv = _inverse(S)
+    K = _matmul(T, S_inv)
     resid = z - z_hat
     gain = K[:, :, 0] * resid[:, None, 0]
     for j in range(1, m):
         gain = gain + K[:, :, j] * resid[:, None, j]
     x_new = x_pred + gain
     P_new = P_pred - _matmul(_matmul(K, S), np.swapaxes(K, 1, 2))
-    return x_new, P_new
+    return x_new, P_new, np.einsum("ni,nij,nj->n", resid, S_inv, resid)
 
 
-def step(x, P, dt, is_radar, z, params):
+def step(x, P, dt, is_radar, z, params, nis=None):
     """Predict every track by ``dt`` and correct it with its reading.
 
     ``is_radar`` (n,) picks the measurement model per track; ``z`` is (n, 3)
-    with lidar readings in the first two columns.
+    with lidar readings in the first two columns. ``nis`` (n,), if given, is
+    filled with the squared innovations of ``correct``.
     """
     pred, x_pred, P_pred, d = predict(x, P, dt, params)
     x_out = np.empty_like(x_pred)
     P_out = np.empty_like(P_pred)
+    nis = np.empty(len(x)) if nis is None else nis
     lidar = ~is_radar
     if lidar.any():
-        xo, Po = correct(
+        x_out[lidar], P_out[lidar], nis[lidar] = correct(
             x_pred[lidar], P_pred[lidar], d[lidar], lidar_space(pred[lidar]), z[lidar, :2], params[lidar, P_LIDAR]
         )
-        x_out[lidar] = xo
-        P_out[lidar] = Po
     if is_radar.any():
-        xo, Po = correct(
+        x_out[is_radar], P_out[is_radar], nis[is_radar] = correct(
             x_pred[is_radar],
             P_pred[is_radar],
             d[is_radar],
@@ -224,8 +229,6 @@ def step(x, P, dt, is_radar, z, params):
             z[is_radar, :3],
             params[is_radar, P_RADAR],
         )
-        x_out[is_radar] = xo
-        P_out[is_radar] = Po
     return x_out, P_out
 
 
@@ -267,10 +270,11 @@ def _outer_sum_one(a, b):
     return out
 
 
-def step_one(x, P, dt, is_radar, z, prm):
+def step_one(x, P, dt, is_radar, z, prm, nis=None):
     """``step`` for one track: ``x`` 5 floats, ``P`` 25 floats row-major, ``prm`` a parameter row.
 
-    Returns (x, P) as lists, bit-identical to ``step`` on the same track.
+    Returns (x, P) as lists, bit-identical to ``step`` on the same track. The
+    squared innovation is appended to the list ``nis``, if given.
     """
     L = _cholesky_one(P)
     x0, x1, x2, x3, x4 = x
@@ -365,6 +369,8 @@ def step_one(x, P, dt, is_radar, z, prm):
                 acc = acc + T[i * m + k] * Si[k * m + j]
             K.append(acc)
     resid = [z[i] - z_hat[i] for i in range(m)]
+    if nis is not None:
+        nis.append(sum(resid[i] * Si[i * m + j] * resid[j] for i in range(m) for j in range(m)))
     x_new = []
     for i in range(5):
         acc = K[i * m] * resid[0]

@@ -9,12 +9,15 @@ cost per batch is set by its longest run of one track, not by its row count.
 The state of the last, still open track is carried into the next batch, so no
 track is ever held in memory whole.
 
+Each track can run under several noise profiles side by side: the batch's rows
+are then taken once for each profile, and all copies advance in the same calls.
+
 Input columns the scanner reads (the rest pass through untouched):
 
 * the key columns and the order columns;
 * ``_st_kind``: 0 for a saved-state row that seeds a track, 1 for a reading;
 * ``sensor_type`` ('L' or 'R'), ``timestamp_us``, ``raw_measurements``;
-* ``_st_param``: row index into the parameter table;
+* ``_st_param``: row index into the parameter table, of the first profile if there are several;
 * ``_st_x`` and ``_st_cov`` on saved-state rows, when states are given.
 """
 
@@ -31,6 +34,8 @@ PARAM = "_st_param"
 STATE_X = "_st_x"
 STATE_COV = "_st_cov"
 INTERNAL = (KIND, PARAM, STATE_X, STATE_COV)
+# Columns that the scan can add beside the estimate.
+NIS, PROFILE = "nis", "profile"
 ESTIMATE_NAMES = ("px", "py", "vel", "yaw", "yaw_rate")
 N_MEASURED = {"L": 2, "R": 3}
 # When this few tracks remain active in a batch, each is finished in a scalar
@@ -71,14 +76,20 @@ def _list_to_matrix(arr, width: int) -> np.ndarray:
 class TrackScanner:
     """Runs the filter over a sorted stream of Arrow batches of one partition."""
 
-    def __init__(self, key_cols, order_cols, params, resume_col=None, dedupe=True, out_fields=None):
+    def __init__(self, key_cols, order_cols, params, resume_col=None, dedupe=True, out_fields=None,
+                 copies=1, last_only=False, made=("cov",)):
         self.key_cols = list(key_cols)
         self.order_cols = list(order_cols)
         self.params = np.asarray(params, dtype=np.float64).reshape(-1, _ukf.N_PARAMS)
         self.resume_col = resume_col
         self.dedupe = dedupe
         self.out_fields = out_fields
+        self.profiles = len(self.params)
+        self.params = np.vstack([self.params, *[self.params[-1:]] * (copies - 1)])  # fills up the last block
         self.params_list = self.params.tolist()
+        self.copies = copies  # profiles that each reading runs under
+        self.last_only = last_only  # give only each track's last row of a batch
+        self.made = made  # columns to add beside the estimate: cov, NIS, PROFILE
         self.carry = None
 
     # -- state carried between batches ------------------------------------
@@ -94,8 +105,8 @@ class TrackScanner:
         return all(batch.column(o)[0].as_py() == v for o, v in zip(self.order_cols, c["last_order"]))
 
     def _fail(self, batch, row, err, what="covariance cannot be factorised or inverted"):
-        row = int(row)
-        key = {c: batch.column(c)[row].as_py() for c in self.key_cols}
+        row = int(row) % batch.num_rows
+        key = {c: batch.column(c)[row].as_py() for c in self.key_cols if c not in INTERNAL}
         order = {c: batch.column(c)[row].as_py() for c in self.order_cols}
         raise _ukf.FilterError(f"track {key}: {what} at reading {order}") from err
 
@@ -113,7 +124,7 @@ class TrackScanner:
     def process(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         n = batch.num_rows
         if n == 0:
-            return self._output(batch, np.zeros(0, bool), np.zeros((0, 5)), np.zeros((0, 25)))
+            return self._output(batch, np.zeros(0, bool), np.zeros((0, 5)), np.zeros((0, 25)), np.zeros(0), np.zeros(0, int))
         changed = np.ones(n, dtype=bool)
         all_same = np.ones(n - 1, dtype=bool)
         for c in self.key_cols:
@@ -155,8 +166,16 @@ class TrackScanner:
         starts = np.flatnonzero(changed)
         if continues:
             starts = np.r_[0, starts]
-        n_groups = starts.size
+        per_copy = starts.size
         lengths = np.diff(np.r_[starts, n])
+        m = self.copies
+        if m > 1:  # all rows once for each profile, profile by profile
+            kind, dup, ts_int, is_radar, z = (np.concatenate([a] * m) for a in (kind, dup, ts_int, is_radar, z))
+            param_idx = (np.arange(m)[:, None] + param_idx).reshape(-1)
+            starts = (np.arange(m)[:, None] * n + starts).reshape(-1)
+            lengths = np.tile(lengths, m)
+        n_groups = starts.size
+        first, last = slice(None, None, per_copy), slice(per_copy - 1, None, per_copy)  # of each copy's groups
 
         gx = np.zeros((n_groups, 5))
         gP = np.zeros((n_groups, 5, 5))
@@ -166,15 +185,16 @@ class TrackScanner:
         gfloor = np.zeros(n_groups, dtype=np.int64)
         if continues:
             c = self.carry
-            gx[0], gP[0], gts_int[0], ginit[0] = c["x"], c["P"], c["ts_int"], c["init"]
-            gfloor_set[0], gfloor[0] = c["floor_set"], c["floor"]
+            gx[first], gP[first], gts_int[first], ginit[first] = c["x"], c["P"], c["ts_int"], c["init"]
+            gfloor_set[first], gfloor[first] = c["floor_set"], c["floor"]
 
-        out_x = np.full((n, 5), np.nan)
-        out_P = np.full((n, 25), np.nan)
-        emit = np.zeros(n, dtype=bool)
+        out_x = np.full((n * m, 5), np.nan)
+        out_P = np.full((n * m, 25), np.nan)
+        out_nis = np.full(n * m, np.nan)
+        emit = np.zeros(n * m, dtype=bool)
 
         ctx = (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x if has_states else None,
-               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, emit)
+               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, out_nis, emit)
         for k in range(int(lengths.max())):
             act = np.flatnonzero(lengths > k)
             if act.size <= SCALAR_TRACKS:
@@ -208,40 +228,45 @@ class TrackScanner:
                 gc, rc = g[cont], r[cont]
                 dt = (ts_int[rc] - gts_int[gc]) / 1e6
                 args = (gx[gc], gP[gc], dt, is_radar[rc], z[rc], self.params[param_idx[rc]])
+                nis = np.empty(len(rc))
                 try:
-                    x1, P1 = _ukf.step(*args)
+                    x1, P1 = _ukf.step(*args, nis=nis)
                 except np.linalg.LinAlgError as err:
                     bad = _ukf.first_failing(_ukf.step, len(rc), *args)
                     self._fail(batch, rc[bad if bad is not None else 0], err)
                 gx[gc], gP[gc], gts_int[gc] = x1, P1, ts_int[rc]
-                out_x[rc], out_P[rc] = x1, P1.reshape(-1, 25)
+                out_x[rc], out_P[rc], out_nis[rc] = x1, P1.reshape(-1, 25), nis
             emit[r] = True
 
         finite = np.isfinite(out_x).all(axis=1) & np.isfinite(out_P).all(axis=1)
         self._check(batch, emit & ~finite, "estimate is not finite")
-        last = n - 1
         self.carry = {
-            "key": [batch.column(c)[last].as_py() for c in self.key_cols],
-            "last_order": [batch.column(c)[last].as_py() for c in self.order_cols],
-            "last_kind": int(kind[last]),
-            "x": gx[-1].copy(),
-            "P": gP[-1].copy(),
-            "ts_int": gts_int[-1],
-            "init": bool(ginit[-1]),
-            "floor_set": bool(gfloor_set[-1]),
-            "floor": int(gfloor[-1]),
+            "key": [batch.column(c)[n - 1].as_py() for c in self.key_cols],
+            "last_order": [batch.column(c)[n - 1].as_py() for c in self.order_cols],
+            "last_kind": int(kind[n - 1]),
+            "x": gx[last].copy(),
+            "P": gP[last].copy(),
+            "ts_int": gts_int[last].copy(),
+            "init": ginit[last].copy(),
+            "floor_set": gfloor_set[last].copy(),
+            "floor": gfloor[last].copy(),
         }
-        return self._output(batch, emit, out_x, out_P)
+        if self.last_only:
+            rows = np.flatnonzero(emit)
+            group = np.searchsorted(starts, rows, side="right")
+            emit[rows[:-1][group[1:] == group[:-1]]] = False
+        emit &= param_idx < self.profiles
+        return self._output(batch, emit, out_x, out_P, out_nis, param_idx)
 
     def _finish_scalar(self, batch, ctx, g, r0, r1):
         """Run rows r0..r1-1 of group ``g`` one by one with the scalar step."""
         (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x, st_cov,
-         gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, emit) = ctx
+         gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, out_nis, emit) = ctx
         params = self.params_list
         x, P = gx[g].tolist(), gP[g].reshape(-1).tolist()
         prev, init = int(gts_int[g]), bool(ginit[g])
         floor_set, floor = bool(gfloor_set[g]), int(gfloor[g])
-        rows, xs, Ps = [], [], []
+        rows, xs, Ps, nis = [], [], [], []
         for r in range(r0, r1):
             if kind[r] == 0:
                 x, P, prev, init = st_x[r].tolist(), st_cov[r].reshape(-1).tolist(), int(ts_int[r]), True
@@ -253,10 +278,11 @@ class TrackScanner:
             if not init:
                 x0, P0 = _ukf.init_state(is_radar[r : r + 1], z[r : r + 1], self.params[param_idx[r : r + 1]])
                 x, P, init = x0[0].tolist(), P0[0].reshape(-1).tolist(), True
+                nis.append(np.nan)
             else:
                 dt = (int(ts_int[r]) - prev) / 1e6
                 try:
-                    x, P = _ukf.step_one(x, P, dt, bool(is_radar[r]), z[r].tolist(), params[param_idx[r]])
+                    x, P = _ukf.step_one(x, P, dt, bool(is_radar[r]), z[r].tolist(), params[param_idx[r]], nis)
                 except np.linalg.LinAlgError as err:
                     self._fail(batch, r, err)
             prev = int(ts_int[r])
@@ -266,23 +292,24 @@ class TrackScanner:
         if rows:
             out_x[rows] = np.array(xs)
             out_P[rows] = np.array(Ps)
+            out_nis[rows] = nis
             emit[rows] = True
         gx[g], gP[g], gts_int[g], ginit[g] = x, np.array(P).reshape(5, 5), prev, init
         gfloor_set[g], gfloor[g] = floor_set, floor
 
-    def _output(self, batch, emit, out_x, out_P) -> pa.RecordBatch:
-        mask = pa.array(emit, type=pa.bool_())
-        kept = batch.filter(mask)
-        names = [f.name for f in self.out_fields if f.name not in ESTIMATE_NAMES and f.name != "cov"]
-        cols = [kept.column(nm) for nm in names]
-        sel_x = out_x[emit]
-        sel_P = out_P[emit]
-        for i in range(5):
-            cols.append(pa.array(sel_x[:, i], type=pa.float64()))
-        m = sel_P.shape[0]
-        offsets = pa.array(np.arange(0, 25 * (m + 1), 25, dtype=np.int32))
-        cols.append(pa.ListArray.from_arrays(offsets, pa.array(sel_P.reshape(-1), type=pa.float64())))
+    def _output(self, batch, emit, out_x, out_P, out_nis, param_idx) -> pa.RecordBatch:
+        rows = np.flatnonzero(emit)
+        kept = batch.take(pa.array(rows % max(batch.num_rows, 1)))
+        made = {name: pa.array(out_x[rows, i]) for i, name in enumerate(ESTIMATE_NAMES)}
         schema = pa.schema(self.out_fields)
+        if "cov" in self.made:
+            offsets = pa.array(np.arange(0, 25 * (rows.size + 1), 25, dtype=np.int32))
+            made["cov"] = pa.ListArray.from_arrays(offsets, pa.array(out_P[rows].reshape(-1)))
+        if NIS in self.made:
+            made[NIS] = pa.array(out_nis[rows], from_pandas=True)  # null after a track's first reading
+        if PROFILE in self.made:
+            made[PROFILE] = pa.array(param_idx[rows])
+        cols = [made[f.name] if f.name in made else kept.column(f.name) for f in schema]
         return pa.RecordBatch.from_arrays(
             [c.cast(f.type) if c.type != f.type else c for c, f in zip(cols, schema)], schema=schema
         )

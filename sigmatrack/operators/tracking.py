@@ -18,15 +18,18 @@ from typing import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_CONFIG, FilterConfig
+from ..session import run_dir
 from . import _ukf
-from .scan import ESTIMATE_NAMES, INTERNAL, KIND, PARAM, STATE_COV, STATE_X, TrackScanner, _list_to_matrix
+from .scan import ESTIMATE_NAMES, INTERNAL, KIND, NIS, PARAM, PROFILE, STATE_COV, STATE_X, TrackScanner, _list_to_matrix
 
 DOUBLE_ARRAY = T.ArrayType(T.DoubleType())
+# Noise profiles that advance together in one task.
+PROFILE_BLOCK = 16
 
 
 def _as_list(cols) -> list:
@@ -79,6 +82,10 @@ def track(
     dedupe: bool = True,
     num_partitions: int | None = None,
     fan_out: tuple | None = None,
+    sweep: Sequence[FilterConfig] | None = None,
+    cov: bool = True,
+    nis: bool = False,
+    last_only: bool = False,
 ) -> DataFrame:
     """Fuse each track's readings with the unscented filter: one estimate per reading.
 
@@ -102,6 +109,14 @@ def track(
       shuffle, so the copies of one long track land in different tasks and
       run in parallel. The shuffle grows by the fan-out factor, but a
       reading costs far more to filter than to move.
+    * ``sweep`` runs every track under each of these configs; the output column
+      ``profile`` is the config's place in the list. Up to ``PROFILE_BLOCK`` of
+      them advance together, so that a reading moves once for each block.
+    * Without ``cov`` the covariance is left out, which is most of a row.
+      ``nis`` adds the normalised innovation squared of each reading: its
+      distance from the expected reading in units of the expected spread, null
+      for a track's first.
+    * ``last_only`` gives only the row of each track's last applied reading.
     """
     key = _as_list(key)
     order_by = _as_list(order_by)
@@ -111,8 +126,17 @@ def track(
     if fan_out is not None:
         if fan_out[0] not in key or initial_states is not None:
             raise ValueError("the fan-out column must be a key column, and saved states cannot be fanned out")
+    copies, group = 1, key
+    if sweep is not None:
+        if not sweep or profiles or config or last_only or initial_states is not None:
+            raise ValueError("a sweep needs configs, and takes no other config, saved states or last_only")
+        params = np.array([c.as_vector() for c in sweep])
+        blocks = -(-len(sweep) // PROFILE_BLOCK)
+        copies, group = -(-len(sweep) // blocks), [PARAM, *key]
 
     def with_params(frame: DataFrame) -> DataFrame:
+        if sweep is not None:
+            return frame.withColumn(PARAM, F.explode(F.sequence(F.lit(0), F.lit(len(sweep) - 1), F.lit(copies))))
         if profile_ids is None:
             return frame.withColumn(PARAM, F.lit(0))
         lookup = F.create_map(*[x for i, p in enumerate(profile_ids) for x in (F.lit(p), F.lit(i))])
@@ -140,23 +164,33 @@ def track(
         df = df.unionByName(seeds, allowMissingColumns=True)
 
     n_parts = num_partitions or _shuffle_partitions(df)
-    df = df.repartition(n_parts, *key)
-    df = df.sortWithinPartitions(*key, KIND, *order_by)
+    df = df.repartition(n_parts, *group)
+    df = df.sortWithinPartitions(*group, KIND, *order_by)
 
-    passthrough = [f for f in df.schema.fields if f.name not in INTERNAL and f.name not in ESTIMATE_NAMES + ("cov",)]
+    extra = [("cov", DOUBLE_ARRAY, cov), (NIS, T.DoubleType(), nis), (PROFILE, T.IntegerType(), sweep is not None)]
+    extra = [T.StructField(name, kind) for name, kind, wanted in extra if wanted]
+    made = tuple(f.name for f in extra)
+    passthrough = [f for f in df.schema.fields if f.name not in (*INTERNAL, *ESTIMATE_NAMES, "cov", *made)]
     out_schema = T.StructType(
         passthrough
         + [T.StructField(nm, T.DoubleType()) for nm in ESTIMATE_NAMES]
-        + [T.StructField("cov", DOUBLE_ARRAY)]
+        + extra
     )
     arrow_fields = _arrow_fields(out_schema)
 
     def scan_partition(batches):
-        scanner = TrackScanner(key, order_by, params, resume_col=resume_col, dedupe=dedupe, out_fields=arrow_fields)
+        scanner = TrackScanner(group, order_by, params, resume_col, dedupe, arrow_fields, copies, last_only, made)
+        held = None  # with last_only, a row that the next batch may replace
         for batch in batches:
             out = scanner.process(batch)
+            if out.num_rows and last_only:
+                if held is not None and any(held.column(c)[0].as_py() != out.column(c)[0].as_py() for c in key):
+                    yield held
+                held, out = out.slice(out.num_rows - 1), out.slice(0, out.num_rows - 1)
             if out.num_rows:
                 yield out
+        if held is not None:
+            yield held
 
     return df.mapInArrow(scan_partition, out_schema)
 
@@ -210,21 +244,16 @@ def with_time_delta(
     """Seconds since the track's previous reading (either sensor); null on the first.
 
     Zero for tied timestamps and negative for a reading older than its
-    predecessor. Without ``work_dir`` this is a window ``lag`` partitioned by
-    the track, which puts each track in one task. With ``work_dir`` it uses
-    the range-partitioned ``sequence.with_previous`` (copies count once), which
-    spreads a long track over many tasks and writes its intermediate table
-    there.
+    predecessor. Copies of a reading count once. A long track is spread over
+    many tasks; the intermediate table goes to ``work_dir``, by default a new
+    folder under the session's checkpoint folder.
     """
-    if work_dir is not None:
-        from .sequence import with_previous
+    from .sequence import with_previous  # uses this module's helpers
 
-        prev = with_previous(measurements, key, order_by, ["timestamp_us"], work_dir)
-        dt = (F.col("timestamp_us") - F.col("prev_timestamp_us")) / F.lit(1e6)
-        return prev.withColumn("dt_s", dt).drop("prev_timestamp_us")
-    w = Window.partitionBy(*_as_list(key)).orderBy(*_as_list(order_by))
-    prev = F.lag("timestamp_us").over(w)
-    return measurements.withColumn("dt_s", (F.col("timestamp_us") - prev) / F.lit(1e6))
+    work_dir = work_dir or run_dir(measurements.sparkSession, "time_delta")
+    prev = with_previous(measurements, key, order_by, ["timestamp_us"], work_dir)
+    dt = (F.col("timestamp_us") - F.col("prev_timestamp_us")) / F.lit(1e6)
+    return prev.withColumn("dt_s", dt).drop("prev_timestamp_us")
 
 
 # -- one filter step per row ----------------------------------------------------
@@ -355,6 +384,18 @@ def update_radar(states: DataFrame, readings: DataFrame, key=("track_id",), conf
     return _step_rows(_next_reading(states, readings, key), "radar", np.array([cfg.as_vector()]), key)
 
 
+def last_states(measurements: DataFrame, key=("track_id",), order_by=("seq",), **options) -> DataFrame:
+    """Track all readings and return each track's state after its last one: key, order columns, timestamp_us, x, cov.
+
+    ``options`` are those of ``track``. Only one row for each track leaves the scan.
+    """
+    key, order_by = _as_list(key), _as_list(order_by)
+    needed = dict.fromkeys([*key, *order_by, "sensor_type", "timestamp_us", "raw_measurements"])
+    last = track(measurements.select(*needed), key, order_by, last_only=True, **options)
+    x = F.array(*ESTIMATE_NAMES).alias("x")
+    return last.select(*dict.fromkeys([*key, *order_by, "timestamp_us"]), x, "cov")
+
+
 def final_states(estimates: DataFrame, key=("track_id",), order_by=("seq",)) -> DataFrame:
     """Each track's state after its last reading: key, order columns, timestamp, x, cov.
 

@@ -7,8 +7,6 @@ sorted scan, and the pure-Spark jobs deduplicate on (track_id, seq).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +26,8 @@ STATE_COLUMNS = ("track_id", "seq", "timestamp_us", "x", "cov")
 FORECAST_HORIZONS_S = (0.5, 1.0, 2.0, 5.0)
 # End of the recording day, 2026-03-02 18:00:00 UTC, in microseconds.
 END_OF_DAY_US = 1772474400000000
-# The tracker's parameter table is shipped with the task closure, so a profile
-# table must stay small.
-MAX_PROFILES = 10000
+# 95% bounds of the chi-square distribution with 2 (lidar) and 3 (radar) degrees of freedom.
+NIS_BOUNDS = {"L": 5.991464547107979, "R": 7.814727903251179}
 
 
 def readings(spark: SparkSession, tables: str, with_truth: bool = False) -> DataFrame:
@@ -48,14 +45,22 @@ def current_states(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, tables: str) -> dict:
-    """All noise profiles by id; the table is checked to be small before it is collected."""
-    table = load(spark, tables, "filter_profiles")
-    rows = table.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} noise profiles")
+    """All noise profiles by id. They are settings, 13 numbers each, that every tracking task needs."""
+    rows = load(spark, tables, "filter_profiles").collect()
     return {r["profile_id"]: (r["name"], FilterConfig.from_profile(r)) for r in rows}
 
 
+def _swept(spark: SparkSession, tables: str, rows: DataFrame, **options) -> DataFrame:
+    """``rows`` tracked under every noise profile, with the profile's profile_id and name."""
+    found = sorted((i, name, config) for i, (name, config) in profiles(spark, tables).items())
+    names = [(place, i, name) for place, (i, name, _) in enumerate(found)]
+    names = spark.createDataFrame(names, "profile int, profile_id bigint, name string")
+    if not found:
+        found = [(None, None, FilterConfig())]  # its rows find no name below
+    est = TR.track(rows, sweep=[config for _, _, config in found], cov=False, **options)
+    return est.join(names, "profile")
+
+
 def profile_named(spark: SparkSession, tables: str, name: str) -> FilterConfig:
     rows = load(spark, tables, "filter_profiles").where(F.col("name") == F.lit(name)).limit(2).collect()
     if len(rows) != 1:
@@ -97,8 +102,7 @@ def track_with_profile_job(spark: SparkSession, tables: str, profile: str = "urb
 
 def track_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The nine-column report per reading: estimate, measured and true position."""
-    est = TR.track(readings(spark, tables, with_truth=True))
-    return track_report(est)
+    return track_report(TR.track(readings(spark, tables, with_truth=True), cov=False))
 
 
 REPORT_SCHEMA = (
@@ -116,7 +120,7 @@ def write_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def final_track_states_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each track's state after its last reading, written as a state table and read back."""
-    states = TR.final_states(TR.track(readings(spark, tables))).select(*STATE_COLUMNS)
+    states = TR.last_states(readings(spark, tables))
     path = run_dir(spark, "final_states")
     states.write.parquet(path)
     return spark.read.parquet(path)
@@ -124,7 +128,7 @@ def final_track_states_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_horizons_job(spark: SparkSession, tables: str, horizons=FORECAST_HORIZONS_S) -> DataFrame:
     """Where every object will be 0.5, 1, 2 and 5 s after its last reading."""
-    final = TR.final_states(TR.track(readings(spark, tables))).select(*STATE_COLUMNS)
+    final = TR.last_states(readings(spark, tables))
     ahead = final.withColumn("horizon_s", F.explode(F.array(*[F.lit(float(h)) for h in horizons])))
     pred = TR.predict_tracks(ahead, dt=F.col("horizon_s"))
     return unpack_state(pred).select("track_id", "horizon_s", "timestamp_us", *ESTIMATE_NAMES)
@@ -271,7 +275,7 @@ def _accuracy_aggs(raw: bool = False):
 
 
 def _fused_with_truth(spark: SparkSession, tables: str) -> DataFrame:
-    return TR.track(readings(spark, tables, with_truth=True))
+    return TR.track(readings(spark, tables, with_truth=True), cov=False)
 
 
 def track_accuracy_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -317,7 +321,7 @@ def sensor_ablation_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     r = readings(spark, tables, with_truth=True)
     own = F.when(F.col("sensor_type") == F.lit("L"), F.lit("lidar")).otherwise(F.lit("radar"))
     modes = ("mode", F.array(F.lit("fused"), own))
-    est = _scored(TR.track(r, key=("mode", "track_id"), fan_out=modes))
+    est = _scored(TR.track(r, key=("mode", "track_id"), fan_out=modes, cov=False))
     pos = F.col("_has_pos")
     g = est.groupBy("track_id", "mode").agg(
         F.count(F.when(pos, 1)).alias("n"),
@@ -330,21 +334,11 @@ def sensor_ablation_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
 def profile_sweep_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pooled estimate RMSE for every noise profile, all profiles in one tracker pass.
 
-    Each reading is tracked once per profile, keyed by (profile_id, track_id);
-    the profiles are added before the shuffle, so a long track's profiles run
-    in different tasks.
+    The profiles of a track advance side by side, so each reading is moved once
+    for many profiles.
     """
-    profs = profiles(spark, tables)
-    configs = {pid: cfg for pid, (_, cfg) in profs.items()}
-    r = readings(spark, tables, with_truth=True)
-    ids = sorted(configs)
-    sweep = ("profile_id", F.array(*[F.lit(i) for i in ids]))
-    est = _scored(
-        TR.track(r, key=("profile_id", "track_id"), profiles=configs, profile_col="profile_id", fan_out=sweep)
-    )
-    g = est.groupBy("profile_id").agg(*_accuracy_aggs())
-    names = load(spark, tables, "filter_profiles").select("profile_id", "name")
-    return g.join(names, "profile_id").select(
+    est = _scored(_swept(spark, tables, readings(spark, tables, with_truth=True)))
+    return est.groupBy("profile_id", "name").agg(*_accuracy_aggs()).select(
         "profile_id",
         "name",
         "n_pos",
@@ -356,6 +350,19 @@ def profile_sweep_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def filter_consistency_nis_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each profile's noise settings fit the data, by sensor.
+
+    share_above is the part of the readings that are further from the expected
+    one than 95% should be under the profile's settings. Fitting settings give
+    about 0.05; more means that they promise too much precision.
+    """
+    est = _swept(spark, tables, readings(spark, tables), nis=True).where("nis is not null")
+    bound = F.when(F.col("sensor_type") == "L", NIS_BOUNDS["L"]).otherwise(NIS_BOUNDS["R"])
+    above = F.avg((F.col("nis") > bound).cast("double"))
+    return est.groupBy("profile_id", "name", "sensor_type").agg(F.count("*").alias("n"), above.alias("share_above"))
+
+
 # -- reading health ------------------------------------------------------------------
 
 
@@ -390,6 +397,3 @@ def state_health_check_job(spark: SparkSession, tables: str) -> DataFrame:
         "track_id", "saved_at", "x_len", "cov_len", "finite", "max_asymmetry", "min_eigenvalue", "positive_definite"
     )
 
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -94,14 +94,16 @@ def update(X, xm, Pm, sensor, z, R):
         T = T + np.outer(W[i] * d, e)
     S = S + R
     K = T @ np.linalg.inv(S)
-    return xm + K @ (np.asarray(z) - zm), Pm - K @ S @ K.T
+    v = np.asarray(z) - zm
+    return xm + K @ v, Pm - K @ S @ K.T, v @ np.linalg.solve(S, v)
 
 
 def run_track(rows, std_a=STD_A, std_yawdd=STD_YAWDD, lidar_std=(0.15, 0.15), radar_std=(0.3, 0.03, 0.3),
-              threshold=THRESHOLD, init_diag=(1, 1, 1, 1, 1), start=None):
+              threshold=THRESHOLD, init_diag=(1, 1, 1, 1, 1), start=None, nis=None):
     """rows: (sensor, timestamp_us, z) in order. Returns [(x, P)] after each row.
 
-    ``start`` = (x, P, timestamp_us) resumes from a saved state.
+    ``start`` = (x, P, timestamp_us) resumes from a saved state. The squared innovation of each row
+    is appended to the list ``nis``, None for a first one.
     """
     out = []
     x = P = None
@@ -109,13 +111,16 @@ def run_track(rows, std_a=STD_A, std_yawdd=STD_YAWDD, lidar_std=(0.15, 0.15), ra
     if start is not None:
         x, P, prev = np.asarray(start[0], float), np.asarray(start[1], float).reshape(5, 5), start[2]
     for sensor, ts, z in rows:
+        far = None
         if x is None:
             x, P = first_state(sensor, z, init_diag)
         else:
             dt = (ts - prev) / 1e6
             X, xm, Pm = predict(x, P, dt, std_a, std_yawdd, threshold)
             R = np.diag(np.square(lidar_std)) if sensor == "L" else np.diag(np.square(radar_std))
-            x, P = update(X, xm, Pm, sensor, z, R)
+            x, P, far = update(X, xm, Pm, sensor, z, R)
         prev = ts
+        if nis is not None:
+            nis.append(far)
         out.append((x.copy(), P.copy()))
     return out
