@@ -80,11 +80,3 @@ def timestamp_of_trimmed(s) -> Column:
     """A trimmed field as bigint microseconds; fractions, exponents and overflow give null."""
     s = col_of(s)
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
-
-
-def to_number(c) -> Column:
-    return number_of_trimmed(trim_field(c))
-
-
-def to_timestamp_us(c) -> Column:
-    return timestamp_of_trimmed(trim_timestamp(c))

@@ -102,7 +102,8 @@ def track(
       ``key``) to configs, so several noise profiles run in one pass.
     * ``initial_states`` (key, ``resume_col``, ``timestamp_us``, ``x``,
       ``cov``) seeds tracks from saved states; readings whose ``resume_col``
-      is not above the state's are skipped.
+      is not above the state's are skipped. States without that column seed
+      their tracks for all readings.
     * ``fan_out = (column, array expression)`` runs each reading in several
       tracks at once (one per array element, e.g. one per noise profile).
       The column, which must be part of ``key``, is exploded before the
@@ -147,11 +148,11 @@ def track(
         df = df.withColumn(fan_out[0], F.explode(fan_out[1]))
     df = with_params(df)
     if initial_states is not None:
-        if resume_col is None:
+        if resume_col is None and order_by[0] in initial_states.columns:
             resume_col = order_by[0]
         seeds = initial_states.select(
             *key,
-            F.col(resume_col),
+            *([resume_col] if resume_col else []),
             F.col("timestamp_us"),
             F.col("x").alias(STATE_X),
             F.col("cov").alias(STATE_COV),

@@ -118,7 +118,10 @@ def retried_messages_job(spark: SparkSession, tables: str) -> DataFrame:
     m = load(spark, tables, "sensor_messages").where(
         (F.col("topic") == F.lit("sensor-data")) & F.col("value").isNotNull()
     )
-    g = m.groupBy("key", "value").agg(
+    # Few messages repeat: count by hash first, so that only those with a hash seen twice are grouped by their bytes.
+    m = m.select("key", "value", "offset", F.xxhash64("key", "value").alias("hash"))
+    seen = m.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    g = m.join(seen, "hash", "left_semi").groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("offset")).alias("offsets")
     )
     return g.where(F.col("copies") >= 2).select(
@@ -162,31 +165,20 @@ def read_sensor_log_job(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_recordings_job(spark: SparkSession, tables: str) -> DataFrame:
     """Log files uploaded more than once: same line count and equal text at every line.
 
-    Each file is reduced to a fingerprint (line count plus two independent
-    order-sensitive 64-bit hash sums over (line_no, value)), computed with a
-    partial aggregate; files are grouped by fingerprint, and each candidate
-    group is then confirmed line by line with an equi-join on
-    (line_no, value), so a hash collision cannot make a false pair.
+    Each file is reduced to a fingerprint: its line count and two sums of hashes
+    over (line_no, value). Only the lines of files that share one are read again
+    and compared, each file with the first path of its group, so different text
+    is never taken for a copy.
     """
-    logs = load(spark, tables, "sensor_logs").dropDuplicates(["path", "line_no"])
-    h1 = F.xxhash64("line_no", "value")
-    h2 = F.hash("value", "line_no").cast("bigint") * F.lit(1000003) + F.col("line_no")
-    prints = logs.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(h1.cast("decimal(38,0)")).alias("h1"), F.sum(h2.cast("decimal(38,0)")).alias("h2")
-    )
-    group_of = prints.groupBy("lines", "h1", "h2").agg(
-        F.min("path").alias("_cand"), F.count(F.lit(1)).alias("_n")
-    ).where(F.col("_n") >= 2)
-    cand = prints.join(group_of, ["lines", "h1", "h2"]).select("path", "lines", "_cand")
-    # Confirm each candidate against its group's smallest path, line by line.
-    mine = logs.join(cand.where(F.col("path") != F.col("_cand")), "path").select(
-        "path", "_cand", "lines", "line_no", "value"
-    )
-    ref = logs.select(F.col("path").alias("_cand"), "line_no", "value")
-    matched = mine.join(ref, ["_cand", "line_no", "value"]).groupBy("path", "_cand", "lines").agg(
-        F.count(F.lit(1)).alias("_m")
-    )
-    confirmed = matched.where(F.col("_m") == F.col("lines")).select("path", "_cand", "lines")
-    heads = confirmed.select(F.col("_cand").alias("path"), "_cand", "lines").distinct()
-    both = confirmed.unionByName(heads)
-    return both.select("path", F.col("_cand").alias("group_path"), F.col("lines").cast("bigint").alias("lines"))
+    logs = load(spark, tables, "sensor_logs").select("path", "line_no", "value")
+    h1 = F.xxhash64("line_no", "value").cast("decimal(38,0)")
+    h2 = F.xxhash64("value", "line_no").cast("decimal(38,0)")
+    prints = logs.groupBy("path").agg(F.count("*").alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+    groups = prints.groupBy("lines", "h1", "h2").agg(F.min("path").alias("group_path"), F.count("*").alias("files"))
+    alike = prints.join(groups.where("files > 1"), ["lines", "h1", "h2"]).select("path", "group_path", "lines")
+    lines = logs.join(alike, "path")
+    first = lines.where("path = group_path").select("group_path", "line_no", F.col("value").alias("expected"))
+    same = lines.where("path <> group_path").join(first, ["group_path", "line_no"]).where("value = expected")
+    same = same.groupBy("path", "group_path", "lines").agg(F.count("*").alias("same")).where("same = lines")
+    both = F.explode(F.array("path", "group_path")).alias("path")
+    return same.select(both, "group_path", "lines").distinct()

@@ -17,6 +17,7 @@ from ..operators.scan import ESTIMATE_NAMES
 from ..operators.sequence import with_previous
 from ..session import run_dir
 from ..sources.report import read_report, write_report
+from ..sources.state_table import finished_runs, new_run, read_states
 from ..sources.tables import load
 
 READING_COLUMNS = ("track_id", "seq", "sensor_type", "timestamp_us", "raw_measurements")
@@ -195,14 +196,11 @@ def update_radar_job(spark: SparkSession, tables: str) -> DataFrame:
     return TR.update_radar(s, readings(spark, tables)).select(*STATE_COLUMNS, "updated")
 
 
-def resume_tracking(spark: SparkSession, tables: str) -> DataFrame:
+def resume_tracking_from_states_job(spark: SparkSession, tables: str) -> DataFrame:
     """Estimates after each reading that follows its track's current snapshot."""
     seeds = current_states(spark, tables).select(*STATE_COLUMNS)
-    return TR.track(readings(spark, tables), initial_states=seeds, resume_col="seq")
-
-
-def resume_tracking_from_states_job(spark: SparkSession, tables: str) -> DataFrame:
-    return resume_tracking(spark, tables).select("track_id", "seq", "timestamp_us", *ESTIMATE_NAMES, "cov")
+    est = TR.track(readings(spark, tables), initial_states=seeds, resume_col="seq")
+    return est.select("track_id", "seq", "timestamp_us", *ESTIMATE_NAMES, "cov")
 
 
 def merge_states(target: DataFrame, source: DataFrame, key=("track_id",)) -> DataFrame:
@@ -218,13 +216,25 @@ def merge_states(target: DataFrame, source: DataFrame, key=("track_id",)) -> Dat
     )
 
 
+def advance_states(rows: DataFrame, table: str, start: DataFrame) -> DataFrame:
+    """Track the readings that follow the states saved in ``table``, merge the new states in and return the table.
+
+    ``start`` (track_id, seq, timestamp_us, x, cov, saved_at) stands for the table
+    until a first run has finished. See ``sources.state_table`` for how it is kept.
+    """
+    spark = rows.sparkSession
+    saved = read_states(spark, table)
+    saved = start if saved is None else saved
+    new = TR.last_states(rows, initial_states=saved.select(*STATE_COLUMNS), resume_col="seq")
+    folder = new_run(table, max(finished_runs(spark, table), default=0) + 1)
+    merge_states(saved, new).write.parquet(f"{folder}/states")
+    return read_states(spark, table)
+
+
 def upsert_track_states_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge each track's newest state into the state table and read the new table version."""
-    source = TR.final_states(resume_tracking(spark, tables)).select(*STATE_COLUMNS)
-    target = current_states(spark, tables).select(*STATE_COLUMNS, "saved_at")
-    path = run_dir(spark, "track_states")
-    merge_states(target, source).write.parquet(path)
-    return spark.read.parquet(path)
+    """The state table after one run: each track's newest state, with the given snapshots to start from."""
+    start = current_states(spark, tables).select(*STATE_COLUMNS, "saved_at")
+    return advance_states(readings(spark, tables), run_dir(spark, "track_states"), start)
 
 
 # -- accuracy -----------------------------------------------------------------------
