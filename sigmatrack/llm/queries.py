@@ -11,7 +11,7 @@ from sigmatrack.llm.language_model import text_scores
 from sigmatrack.llm.license_scan import licences
 from sigmatrack.llm.main_text import main_text
 from sigmatrack.llm.secret_scan import find_secrets
-from sigmatrack.llm.segmentations import decoded, segmentations
+from sigmatrack.llm.segmentations import segmentations
 from sigmatrack.llm.simhash import near_duplicates
 from sigmatrack.llm.token_counts import token_counts
 from sigmatrack.llm.toxicity import fit, toxicity
@@ -109,5 +109,5 @@ def token_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, and the length of the text that each decodes to."""
-    found = segmentations(load(spark, folder, "documents"), k=2)
-    return found.withColumn("n_chars", F.length(decoded("ids")))
+    found = segmentations(load(spark, folder, "documents"), k=2, decode=True)
+    return found.withColumn("n_chars", F.length("decoded")).drop("decoded")

@@ -32,8 +32,10 @@ from sigmatrack.llm.common import ODD, mix, text_rows
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}({_SPACE}*[^{_SPACE}]*)")
-#: Characters sampled together, and edges of word lattices that a task keeps.
-TEXT_AT_ONCE, EDGES_KEPT = 1_000_000, 6_000_000
+#: Characters sampled together, and edges of word lattices that a Python worker keeps.
+TEXT_AT_ONCE, EDGES_KEPT = 500_000, 4_000_000
+#: Leading bits of a piece's key that lead to its place among the sorted keys.
+_LEAD = 18
 
 
 @functools.lru_cache(maxsize=2)
@@ -78,7 +80,8 @@ class Lattices:
             known[piece] = i
         keys = np.array([self._key(p) for p in known], np.uint64)
         order = np.argsort(keys)
-        self.keys, self.ids = keys[order], np.array(list(known.values()))[order]
+        self.keys, self.ids = np.r_[keys[order], np.uint64(2**64 - 1)], np.r_[np.array(list(known.values()))[order], -1]
+        self.place = np.searchsorted(keys[order] >> np.uint64(64 - _LEAD), np.arange(1 << _LEAD))
         rank = np.array([min(-model.get_score(i), len(ids)) for i in ids])
         self.weight = -sharpness * np.log(2 + np.maximum(rank, 0))
         self.rare = -sharpness * np.log(2 + len(ids)) * 2  # for a character that has no piece
@@ -88,9 +91,18 @@ class Lattices:
     def _key(piece: str) -> int:
         key = 0
         for c in piece:
-            key = (key * ODD + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
+            key = (key + ord(c) + 1) * ODD & 0xFFFFFFFFFFFFFFFF
         return key
 
+    def _find(self, key: np.ndarray) -> np.ndarray:
+        """Place of the first of the sorted keys that is not below each key."""
+        slot = self.place[key >> np.uint64(64 - _LEAD)]
+        low = np.flatnonzero(self.keys[slot] < key)
+        while len(low):
+            slot[low] += 1
+            low = low[self.keys[slot[low]] < key[low]]
+        return slot
+
     def clear(self) -> None:
         self.number, self.first = _Numbers(), np.empty(0, np.int64)  # of words, and their first nodes
         self.n_nodes = self.n_edges = 0
@@ -118,9 +130,9 @@ class Lattices:
         order = np.argsort(left.astype(np.int32), kind="stable")
         at, key, size, found = order, np.zeros(len(chars), np.uint64), 0, []
         while len(at):
-            key = key * np.uint64(ODD) + chars[at + size] + np.uint64(1)
+            key = (key + chars[at + size] + np.uint64(1)) * np.uint64(ODD)
             size += 1
-            slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            slot = self._find(key)
             hit = self.keys[slot] == key
             piece = np.where(hit, self.ids[slot], -1)
             full = piece >= 0
@@ -150,8 +162,10 @@ class Lattices:
             total[source[cuts[c:d]]] = most + np.log(np.add.reduceat(np.exp(weight[part] - np.repeat(most, often)), own))
         chance = np.exp(weight - total[source])
         often = np.diff(np.r_[cuts, len(source)])
-        summed = np.cumsum(chance)
-        summed -= np.repeat(summed[cuts] - chance[cuts], often)
+        # Whole numbers add up alike whatever stands before them, so a word's draws never depend on its neighbours.
+        whole = np.rint(chance * 2.0**52).astype(np.uint64)
+        summed = np.cumsum(whole)
+        summed = (summed - np.repeat(summed[cuts] - whole[cuts], often)) * 2.0**-52
         summed[cuts + often - 1] = 2.0  # the last edge takes what rounding leaves
         node = np.empty((2, len(chars)), np.int64)
         node[0, source[cuts]], node[1, source[cuts]] = cuts + self.n_edges, often
@@ -162,6 +176,12 @@ class Lattices:
         self.n_edges += len(source)
 
 
+@functools.lru_cache(maxsize=1)
+def load_lattices(path: str, sharpness: float) -> Lattices:
+    """Word lattices that later tasks of a Python worker find and go on filling."""
+    return Lattices(load_model(path), sharpness)
+
+
 def _appended(kept: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
     """``kept`` with ``new`` after the first ``used`` columns; room doubles when it runs out."""
     if used + new.shape[1] > kept.shape[1]:
@@ -298,7 +318,13 @@ _ARROW = [("rank", pa.int32()), ("ids", pa.list_(pa.int32())), ("log_prob", pa.f
 
 
 def segmentations(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None, k: int = 2, sharpness: float = 1.0
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    model: str | None = None,
+    k: int = 2,
+    sharpness: float = 1.0,
+    decode: bool = False,
 ) -> DataFrame:
     """(key, rank, ids, log_prob, log_inclusion): up to ``k`` distinct segmentations of each text, best perturbed value first.
 
@@ -306,6 +332,7 @@ def segmentations(
     logarithm of the segmentation's probability among all of the text.
     ``log_inclusion`` is that of its chance to be among the samples, given the
     first value that is not. A larger ``sharpness`` favours frequent pieces.
+    ``decode`` adds a column ``decoded``, the text that the ids give back.
     ``model`` names a SentencePiece file that every executor can read; the default
     is piece_bpe_32k.model in the folder TOKENIZER_DIR.
 
@@ -317,7 +344,7 @@ def segmentations(
 
     def run(batches):
         pieces = load_model(model_path(model))
-        lattices = Lattices(pieces, sharpness)
+        lattices = load_lattices(model_path(model), sharpness)
         for batch in batches:
             keys, seeds = batch.column(0), batch.column(2).to_numpy().view(np.uint64)
             at = begin = size = 0
@@ -329,14 +356,17 @@ def segmentations(
                     at += 1
                     if size >= TEXT_AT_ONCE or at == batch.num_rows:
                         own = sample(lattices, pieces.normalize(held), seeds[begin:at], k)
-                        yield _rows(lattices, own, keys.slice(begin, at - begin), key)
+                        yield _rows(lattices, own, keys.slice(begin, at - begin), key, pieces if decode else None)
                         held, begin, size = [], at, 0
 
     seeded = docs.select(F.col(key).cast("bigint"), text, F.xxhash64(F.col(key).cast("bigint")))
-    return seeded.mapInArrow(run, f"`{key}` bigint, rank int, ids array<int>, log_prob double, log_inclusion double")
+    schema = f"`{key}` bigint, rank int, ids array<int>, log_prob double, log_inclusion double"
+    return seeded.mapInArrow(run, schema + (", decoded string" if decode else ""))
 
 
-def _rows(lattices: Lattices, samples: list, keys: pa.Array, key: str) -> pa.RecordBatch:
+def _rows(
+    lattices: Lattices, samples: list, keys: pa.Array, key: str, decoder: sentencepiece.SentencePieceProcessor | None = None
+) -> pa.RecordBatch:
     found = [(i, rank, *s) for i, own in enumerate(samples) for rank, s in enumerate(own, 1)]
     ids = [lattices.edge[0, edges] for _, _, edges, _, _ in found]
     for n, own in enumerate(ids):
@@ -351,7 +381,11 @@ def _rows(lattices: Lattices, samples: list, keys: pa.Array, key: str) -> pa.Rec
         pa.array([f[3] for f in found], pa.float64()),
         pa.array([f[4] for f in found], pa.float64()),
     ]
-    return pa.RecordBatch.from_arrays(columns, schema=pa.schema([(key, pa.int64()), *_ARROW]))
+    schema = pa.schema([(key, pa.int64()), *_ARROW])
+    if decoder:
+        columns.append(pa.array([decoder.decode(own.tolist()) for own in ids], pa.string()))
+        schema = schema.append(pa.field("decoded", pa.string()))
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def decoded(ids: Column, model: str | None = None) -> Column:
