@@ -33,7 +33,7 @@ from sigmatrack.llm.common import ODD, mix, text_rows
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}({_SPACE}*[^{_SPACE}]*)")
 #: Characters sampled together, and edges of word lattices that a Python worker keeps.
-TEXT_AT_ONCE, EDGES_KEPT = 500_000, 4_000_000
+TEXT_AT_ONCE, EDGES_KEPT = 500_000, 10_000_000
 #: Leading bits of a piece's key that lead to its place among the sorted keys.
 _LEAD = 18
 
@@ -47,6 +47,37 @@ def model_path(model: str | None) -> str:
     return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class Speller:
+    """Texts of many piece numbers at a time, the same as the model's own decoder gives."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        written = [self._bytes(model, i) for i in range(model.get_piece_size())]
+        self.data = np.frombuffer(b"".join(written), np.uint8)
+        self.size = np.array([len(w) for w in written])
+        self.start = np.cumsum(self.size) - self.size
+
+    @staticmethod
+    def _bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
+        if model.is_unknown(i):
+            return " ⁇ ".encode()
+        if model.is_control(i) or model.is_unused(i):
+            return b""
+        piece = model.id_to_piece(i)
+        return bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece.replace(_SPACE, " ").encode()
+
+    def __call__(self, ids: np.ndarray) -> str:
+        size = self.size[ids]
+        end = np.cumsum(size)
+        at = np.repeat(self.start[ids] - end + size, size)
+        at += np.arange(len(at))
+        return self.data[at].tobytes().decode("utf-8", "replace")[1:]  # the first word's space is not the text's
+
+
+@functools.lru_cache(maxsize=1)
+def load_speller(path: str) -> Speller:
+    return Speller(load_model(path))
+
+
 def _words(text: str) -> list[str]:
     """Words of a normalised text without the space before each; further spaces stay with the word that they lead to."""
     return _WORD.findall(text) if _SPACE * 2 in text else text.split(_SPACE)[1:]
@@ -85,6 +116,10 @@ class Lattices:
         rank = np.array([min(-model.get_score(i), len(ids)) for i in ids])
         self.weight = -sharpness * np.log(2 + np.maximum(rank, 0))
         self.rare = -sharpness * np.log(2 + len(ids)) * 2  # for a character that has no piece
+        # Room is taken from the machine only as it fills.
+        self.node = np.empty((2, EDGES_KEPT // 4), np.int64)  # first edge and number of edges
+        self.edge = np.empty((2, EDGES_KEPT), np.int32)  # piece, or minus a character without one; length, negative at a word's end
+        self.chance = np.empty((2, EDGES_KEPT))  # of the edge at its node, and summed up to it
         self.clear()
 
     @staticmethod
@@ -106,13 +141,10 @@ class Lattices:
     def clear(self) -> None:
         self.number, self.first = _Numbers(), np.empty(0, np.int64)  # of words, and their first nodes
         self.n_nodes = self.n_edges = 0
-        self.node = np.empty((2, 0), np.int64)  # first edge and number of edges
-        self.edge = np.empty((2, 0), np.int32)  # piece, or minus a character without one; length, negative at a word's end
-        self.chance = np.empty((2, 0))  # of the edge at its node, and summed up to it
 
     def nodes(self, words: list[str]) -> np.ndarray:
         """First node of each word."""
-        if self.n_edges > EDGES_KEPT:
+        if self.n_edges > 0.9 * EDGES_KEPT:
             self.clear()
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         if len(self.number) > len(self.first):
@@ -162,6 +194,7 @@ class Lattices:
             total[source[cuts[c:d]]] = most + np.log(np.add.reduceat(np.exp(weight[part] - np.repeat(most, often)), own))
         chance = np.exp(weight - total[source])
         often = np.diff(np.r_[cuts, len(source)])
+        np.minimum(chance, 1 - 2.0**-53, out=chance, where=np.repeat(often > 1, often))  # only a lone edge is certain
         # Whole numbers add up alike whatever stands before them, so a word's draws never depend on its neighbours.
         whole = np.rint(chance * 2.0**52).astype(np.uint64)
         summed = np.cumsum(whole)
@@ -213,26 +246,27 @@ def sample(lattices: Lattices, texts: list[str], seeds: np.ndarray, k: int) -> l
     last_word = np.cumsum(n_words)
     base = np.r_[0, np.cumsum([len(t) for t in texts])]
     node, edge, (chance, summed) = lattices.node, lattices.edge, lattices.chance
+    origin = seeds - base[:-1].astype(np.uint64) * np.uint64(ODD)  # so that random numbers depend on the place in the text
 
-    def walk(nodes, place, text, draw):
-        """Draw edges from each node to its word's end: (places, texts, edges, whether each had others), in order."""
+    def walk(nodes, place, origin, draw):
+        """Draw edges from each node to its word's end: (places, edges), in order."""
         none = np.empty(0, np.int64)
-        found = [(none, none, none, none.astype(bool))]
+        found = [(none, none)]
         while len(nodes):
-            u = _uniform(seeds[text], place - base[text], draw)
+            u = _uniform(origin, place, draw)
             e = node[0, nodes]
             miss = np.flatnonzero(u >= summed[e])
             while len(miss):
                 e[miss] += 1
                 miss = miss[u[miss] >= summed[e[miss]]]
-            found.append((place, text, e, node[1, nodes] > 1))
+            found.append((place, e))
             on = edge[1, e]
-            more = on > 0
+            more = np.flatnonzero(on > 0)
             on = on[more]
-            nodes, place, text = nodes[more] + on, place[more] + on, text[more]
-        found = [np.concatenate(x) for x in zip(*found)]
-        order = np.argsort(found[0], kind="stable")
-        return [x[order] for x in found]
+            nodes, place, origin = nodes[more] + on, place[more] + on, origin[more]
+        places, edges = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(places, kind="stable")
+        return places[order], edges[order]
 
     out: list[list] = [[] for _ in texts]
     regions: list[list] = [[] for _ in texts]  # (value, sample, place, edges that are out) of the best ones
@@ -253,20 +287,22 @@ def sample(lattices: Lattices, texts: list[str], seeds: np.ndarray, k: int) -> l
                 odds = np.cumsum(chance[free])
                 u = _uniform(seeds[i : i + 1], np.array([x - base[i]]), draw + 1000)[0]
                 e = free[min(int(np.searchsorted(odds, u * odds[-1])), len(free) - 1)]
-                keep[i] = (np.r_[places[:upto], x], np.r_[edges[:upto], e], barred + (e,))
+                keep[i] = (np.append(places[:upto], x), np.append(edges[:upto], e), barred + (e,))
                 if edge[1, e] > 0:
                     starts.append(([at + edge[1, e]], [x + edge[1, e]], [i]))
                 begin = np.searchsorted(place, x, "right")
-            rest = slice(begin, last_word[i])
-            starts.append((nodes[rest], place[rest], text[rest]))
+            ahead = slice(begin, last_word[i])
+            starts.append((nodes[ahead], place[ahead], text[ahead]))
         if not chosen:
             break
-        places, texts_at, edges, others = walk(*(np.concatenate(s).astype(np.int64) for s in zip(*starts)), draw)
+        first, at, own = (np.concatenate(s).astype(np.int64) for s in zip(*starts))
+        places, edges = walk(first, at, origin[own], draw)
+        bounds = np.searchsorted(places, base)
         p = chance[edges]
         logs = np.log(p)
-        other = np.where(others, np.log(np.maximum(1 - p, 1e-17)), -np.inf)
-        spread = np.log(-np.log(_uniform(seeds[texts_at], places - base[texts_at], draw + 2000)))
-        bounds = np.searchsorted(places, base)
+        # What a region's mass and noise come to, but for the edges before it; a lone edge leaves no region.
+        with np.errstate(divide="ignore"):
+            rest = np.log((1 - p) / -np.log(_uniform(np.repeat(origin, np.diff(bounds)), places, draw + 2000)))
         following = {}
         for i, (value, _, x, _) in chosen.items():
             part = slice(bounds[i], bounds[i + 1])
@@ -282,12 +318,12 @@ def sample(lattices: Lattices, texts: list[str], seeds: np.ndarray, k: int) -> l
                     noise = np.log(-np.log(_uniform(seeds[i : i + 1], np.array([x - base[i]]), draw + 3000)[0]))
                     regions[i].append((-np.logaddexp(-value, noise - mass), len(samples[i]), x, barred))
             total = np.cumsum(logs[part])
-            mass = before + total - logs[part] + other[part]
-            new = -np.logaddexp(-value, spread[part] - mass)
-            best = np.argpartition(-new, room)[:room] if len(new) > room else np.arange(len(new))
-            regions[i] += [(new[j], len(samples[i]), int(own[j]), (int(own_edges[j]),)) for j in best if new[j] > -np.inf]
+            above = before + total - logs[part] + rest[part]
+            best = np.argpartition(above, -room)[-room:] if len(above) > room else np.arange(len(above))
+            new = -np.logaddexp(-value, -above[best])
+            regions[i] += [(v, len(samples[i]), int(own[j]), (int(own_edges[j]),)) for v, j in zip(new, best) if v > -np.inf]
             if i in keep:
-                own, own_edges = np.r_[head, own], np.r_[head_edges, own_edges]
+                own, own_edges = np.concatenate((head, own)), np.concatenate((head_edges, own_edges))
             samples[i].append((own, own_edges))
             out[i].append((own_edges, before + float(total[-1] if len(total) else 0.0)))
             if regions[i]:
@@ -356,7 +392,7 @@ def segmentations(
                     at += 1
                     if size >= TEXT_AT_ONCE or at == batch.num_rows:
                         own = sample(lattices, pieces.normalize(held), seeds[begin:at], k)
-                        yield _rows(lattices, own, keys.slice(begin, at - begin), key, pieces if decode else None)
+                        yield _rows(lattices, own, keys.slice(begin, at - begin), key, load_speller(model_path(model)) if decode else None)
                         held, begin, size = [], at, 0
 
     seeded = docs.select(F.col(key).cast("bigint"), text, F.xxhash64(F.col(key).cast("bigint")))
@@ -365,7 +401,7 @@ def segmentations(
 
 
 def _rows(
-    lattices: Lattices, samples: list, keys: pa.Array, key: str, decoder: sentencepiece.SentencePieceProcessor | None = None
+    lattices: Lattices, samples: list, keys: pa.Array, key: str, speller: Speller | None = None
 ) -> pa.RecordBatch:
     found = [(i, rank, *s) for i, own in enumerate(samples) for rank, s in enumerate(own, 1)]
     ids = [lattices.edge[0, edges] for _, _, edges, _, _ in found]
@@ -382,8 +418,8 @@ def _rows(
         pa.array([f[4] for f in found], pa.float64()),
     ]
     schema = pa.schema([(key, pa.int64()), *_ARROW])
-    if decoder:
-        columns.append(pa.array([decoder.decode(own.tolist()) for own in ids], pa.string()))
+    if speller:
+        columns.append(pa.array(map(speller, ids), pa.string()))
         schema = schema.append(pa.field("decoded", pa.string()))
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 

@@ -91,11 +91,11 @@ def test_segmentations_decode_to_the_text(spark):
     texts = ["Hello  wörld \n\tfoo", "", None, "   ", "a", "\U0001F600 𒀀 x", "word " * 5000, "y" * 3000]
     rows = [(i, t, 0, 0) for i, t in enumerate(texts)] + [(0, texts[0], 0, 0), (None, "null key", 0, 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids int, rank int")
-    got = segmentations(docs, k=3).withColumn("back", decoded(F.col("ids"))).collect()
+    got = segmentations(docs, k=3, decode=True).withColumn("back", decoded(F.col("ids"))).collect()
     by_key = {}
     for r in got:
         by_key.setdefault(r.doc_id, []).append(r)
-        assert r.back == ("null key" if r.doc_id is None else texts[r.doc_id] or "")
+        assert r.decoded == r.back == ("null key" if r.doc_id is None else texts[r.doc_id] or "")
         assert r.log_prob <= 1e-9 and r.log_inclusion <= 0
     assert len(by_key[1]) == len(by_key[2]) == 1 and len(by_key[6]) == 3
     assert by_key[0][:3] == by_key[0][3:]  # equal rows, equal samples
