@@ -13,19 +13,19 @@ from ..operators.validate import split_valid, validate_measurements, with_error
 from ..session import run_dir
 from ..sources.kafka import decode_payload, kafka_lines
 from ..sources.logs import log_lines
-from ..sources.tables import load, spread_if_narrow
+from ..sources.tables import load, spread
 
 PARSED_COLUMNS = ("track_key", "partition", "seq", "sensor_type", "timestamp_us", "raw_measurements", "ground_truth")
 
 
-def topic_lines(spark: SparkSession, tables: str, keep=(), spread: bool = True) -> DataFrame:
+def topic_lines(spark: SparkSession, tables: str, keep=(), parsed: bool = True) -> DataFrame:
     """Lines of the sensor-data topic from the ``sensor_messages`` dump.
 
-    With ``spread`` a narrow dump is spread over the session's cores first,
-    since parsing the lines is the costly part of the jobs that use them.
+    Lines that will be ``parsed`` are first dealt out as the session's settings
+    say (``sources.tables.spread``), since parsing is the costly part.
     """
     messages = load(spark, tables, "sensor_messages")
-    return kafka_lines(spread_if_narrow(messages) if spread else messages, keep=keep)
+    return kafka_lines(spread(messages) if parsed else messages, keep=keep)
 
 
 def decode_payload_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,11 +35,11 @@ def decode_payload_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_kafka_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sensor-data messages as keyed, ordered text lines."""
-    return topic_lines(spark, tables, spread=False)
+    return topic_lines(spark, tables, parsed=False)
 
 
 def with_sensor_type_job(spark: SparkSession, tables: str) -> DataFrame:
-    return P.with_sensor_type(topic_lines(spark, tables, spread=False)).select("partition", "seq", "sensor_type")
+    return P.with_sensor_type(topic_lines(spark, tables, parsed=False)).select("partition", "seq", "sensor_type")
 
 
 def with_timestamp_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,7 +100,7 @@ def validate_measurements_strict_job(spark: SparkSession, tables: str) -> DataFr
 def line_error_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Invalid lines by error kind, for the topic and for the logs, with each kind's share."""
     kafka = topic_lines(spark, tables).select(F.lit("kafka").alias("source"), "value")
-    logs = log_lines(spread_if_narrow(load(spark, tables, "sensor_logs"))).select(F.lit("logs").alias("source"), "value")
+    logs = log_lines(spread(load(spark, tables, "sensor_logs"))).select(F.lit("logs").alias("source"), "value")
     coded = with_error(kafka.unionByName(logs)).select("source", F.coalesce("error", F.lit("valid")).alias("error"))
     counts = coded.groupBy("source", "error").agg(F.count(F.lit(1)).alias("lines"))
     totals = counts.groupBy("source").agg(F.sum("lines").alias("_total"))

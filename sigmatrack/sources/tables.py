@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+SPREAD_SETTING = "spark.sigmatrack.inputPartitions"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -38,17 +40,12 @@ def load_stream(spark: SparkSession, folder: str, name: str, **options) -> DataF
     return reader.option("pathGlobFilter", base).parquet(parent)
 
 
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow batch input round-robin before CPU-heavy work such as parsing.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows out over ``partitions`` tasks before costly work such as parsing.
 
-    An input with fewer partitions than the session's default parallelism
-    (one small file, one row group) would otherwise be parsed by one task.
-    Wide inputs, the normal case at scale, pass unchanged, so no shuffle is
-    added there. Streaming DataFrames pass unchanged.
+    This costs a shuffle and helps only tables with fewer row groups than the
+    cluster has cores. The default is the session's setting
+    ``spark.sigmatrack.inputPartitions``; without one the rows stay where they are.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    return df.repartition(partitions) if partitions else df

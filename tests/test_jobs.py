@@ -274,14 +274,16 @@ def test_kafka_track_accuracy_brute_force(spark):
         assert math.isclose(got[k]["raw_rmse_py"], want, rel_tol=1e-9)
 
 
-def test_spread_if_narrow_keeps_every_row(spark):
-    from sigmatrack.sources.tables import spread_if_narrow
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1).withColumn("v", F.col("id") * 3)
-    spread = spread_if_narrow(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, narrow.collect()))
-    wide = spark.range(0, 1000, numPartitions=cores)
-    assert spread_if_narrow(wide) is wide
-    assert spread_if_narrow(narrow, min_partitions=1) is narrow
+def test_spread_follows_the_argument_or_the_setting(spark):
+    from sigmatrack.sources.tables import SPREAD_SETTING, spread
+
+    rows = spark.range(0, 1000, numPartitions=1).withColumn("v", F.col("id") * 3)
+    assert spread(rows) is rows
+    assert spread(rows, 3).rdd.getNumPartitions() == 3
+    spark.conf.set(SPREAD_SETTING, "5")
+    try:
+        dealt = spread(rows)
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+    assert dealt.rdd.getNumPartitions() == 5
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, rows.collect()))

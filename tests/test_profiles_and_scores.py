@@ -10,7 +10,7 @@ from brute_filter import run_track
 from sigmatrack.config import FilterConfig
 from sigmatrack.operators import tracking as TR
 from sigmatrack.plans import tracking as jobs
-from test_track import brute_by_track, circle_track, edge_tracks, readings_df
+from test_track import assert_close, brute_by_track, circle_track, collect_estimates, edge_tracks, readings_df
 
 TRUTH = "struct<px: double, py: double, vx: double, vy: double>"
 
@@ -132,3 +132,13 @@ def test_noise_settings_report(spark, folder):
     for sensor, above in far.items():
         assert found[(4, sensor)]["n"] == len(above)
         assert math.isclose(found[(4, sensor)]["share_above"], np.mean(above), abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("sensor, job", [("L", jobs.lidar_only_tracking_job), ("R", jobs.radar_only_tracking_job)])
+def test_tracking_from_one_sensor_matches_brute_filter(spark, folder, sensor, job):
+    got = collect_estimates(job(spark, folder))
+    want = brute_by_track([r for r in made_up_tracks() if r[2] == sensor])
+    assert got.keys() == want.keys()
+    for key, (x, cov) in want.items():
+        assert_close(got[key][0], x)
+        assert_close(got[key][1], cov.reshape(-1))

@@ -10,7 +10,9 @@ from folders import tables
 from sigmatrack.operators import tracking as TR
 from sigmatrack.plans import fusion
 from sigmatrack.sources.kafka import KAFKA_SCHEMA
+from sigmatrack.sources.logs import read_sensor_log
 from sigmatrack.streaming import jobs as S
+from sigmatrack.streaming import log_job
 
 EST = ("track_id", "seq", "sensor_type", "timestamp_us", "px", "py", "vel", "yaw", "yaw_rate", "cov")
 
@@ -118,3 +120,21 @@ def test_ingest_lands_each_message_once(spark, scratch_dir):
     n_topic = messages.where(F.col("topic") == "sensor-data").count()
     assert table.count() == table.select("partition", "offset").distinct().count()
     assert table.count() + quarantine.count() == n_topic
+
+
+def test_log_folder_job_takes_each_new_file_once(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "recordings")
+    os.makedirs(folder)
+    # Made-up recordings; one has a line that is no reading.
+    files = {"a.tsv": "L\t1\t2\t10\nR\t2.2\t1.1\t0\t100010\n", "b.tsv": "header\nL\t3\t4\t10\r\n"}
+    out = {name: os.path.join(scratch_dir, name) for name in ("report", "quarantine", "checkpoint")}
+    for name, text in files.items():  # the second run starts from the first one's checkpoint
+        with open(os.path.join(folder, name), "w", newline="") as file:
+            file.write(text)
+        log_job.main(["--logs", folder, *[part for k, v in out.items() for part in (f"--{k}", v)], "--once"])
+    got = spark.read.schema(fusion.LOG_REPORT_SCHEMA).csv(out["report"])
+    want = fusion.log_replay_fusion(spark, read_sensor_log(spark, folder), f"{scratch_dir}/r", f"{scratch_dir}/q")
+    assert got.count() == 3
+    _assert_same(_rows(got, ("path", "line_no")), _rows(want, ("path", "line_no")), want.columns)
+    bad = spark.read.parquet(out["quarantine"]).collect()
+    assert [(os.path.basename(r["path"]), r["line_no"], r["value"], r["error"]) for r in bad] == [("b.tsv", 1, "header", "unknown_sensor")]
