@@ -66,8 +66,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document, for training with subword regularisation."""
-    return segmentations(docs, k=2)
+    """Two sampled segmentations of every document, for training with subword regularisation.
+
+    The workers still hold memory of the stages before, so fewer word lattices are kept.
+    """
+    return segmentations(docs, k=2, edges_kept=2_500_000)
 
 
 STAGES = [

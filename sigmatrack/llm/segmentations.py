@@ -32,7 +32,7 @@ from sigmatrack.llm.common import ODD, mix, text_rows
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}({_SPACE}*[^{_SPACE}]*)")
-#: Characters sampled together, and edges of word lattices that a Python worker keeps.
+#: Characters sampled together, and edges of word lattices that a Python worker keeps, at some 30 bytes each.
 TEXT_AT_ONCE, EDGES_KEPT = 500_000, 10_000_000
 #: Leading bits of a piece's key that lead to its place among the sorted keys.
 _LEAD = 18
@@ -94,7 +94,7 @@ class _Numbers(dict):
 class Lattices:
     """Word lattices as flat arrays: nodes are characters, each with its edges in a row."""
 
-    def __init__(self, model: sentencepiece.SentencePieceProcessor, sharpness: float):
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, sharpness: float, room: int = EDGES_KEPT):
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         if any(_SPACE in (p := model.id_to_piece(i)).lstrip(_SPACE) for i in plain):
@@ -117,9 +117,10 @@ class Lattices:
         self.weight = -sharpness * np.log(2 + np.maximum(rank, 0))
         self.rare = -sharpness * np.log(2 + len(ids)) * 2  # for a character that has no piece
         # Room is taken from the machine only as it fills.
-        self.node = np.empty((2, EDGES_KEPT // 4), np.int64)  # first edge and number of edges
-        self.edge = np.empty((2, EDGES_KEPT), np.int32)  # piece, or minus a character without one; length, negative at a word's end
-        self.chance = np.empty((2, EDGES_KEPT))  # of the edge at its node, and summed up to it
+        self.room = room
+        self.node = np.empty((2, room // 4), np.int64)  # first edge and number of edges
+        self.edge = np.empty((2, room), np.int32)  # piece, or minus a character without one; length, negative at a word's end
+        self.chance = np.empty((2, room))  # of the edge at its node, and summed up to it
         self.clear()
 
     @staticmethod
@@ -144,7 +145,7 @@ class Lattices:
 
     def nodes(self, words: list[str]) -> np.ndarray:
         """First node of each word."""
-        if self.n_edges > 0.9 * EDGES_KEPT:
+        if self.n_edges > 0.9 * self.room:
             self.clear()
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         if len(self.number) > len(self.first):
@@ -210,9 +211,9 @@ class Lattices:
 
 
 @functools.lru_cache(maxsize=1)
-def load_lattices(path: str, sharpness: float) -> Lattices:
+def load_lattices(path: str, sharpness: float, room: int) -> Lattices:
     """Word lattices that later tasks of a Python worker find and go on filling."""
-    return Lattices(load_model(path), sharpness)
+    return Lattices(load_model(path), sharpness, room)
 
 
 def _appended(kept: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
@@ -361,6 +362,7 @@ def segmentations(
     k: int = 2,
     sharpness: float = 1.0,
     decode: bool = False,
+    edges_kept: int = EDGES_KEPT,
 ) -> DataFrame:
     """(key, rank, ids, log_prob, log_inclusion): up to ``k`` distinct segmentations of each text, best perturbed value first.
 
@@ -369,6 +371,7 @@ def segmentations(
     ``log_inclusion`` is that of its chance to be among the samples, given the
     first value that is not. A larger ``sharpness`` favours frequent pieces.
     ``decode`` adds a column ``decoded``, the text that the ids give back.
+    ``edges_kept`` trades a worker's memory for time and changes no result.
     ``model`` names a SentencePiece file that every executor can read; the default
     is piece_bpe_32k.model in the folder TOKENIZER_DIR.
 
@@ -380,7 +383,7 @@ def segmentations(
 
     def run(batches):
         pieces = load_model(model_path(model))
-        lattices = load_lattices(model_path(model), sharpness)
+        lattices = load_lattices(model_path(model), sharpness, edges_kept)
         for batch in batches:
             keys, seeds = batch.column(0), batch.column(2).to_numpy().view(np.uint64)
             at = begin = size = 0
