@@ -165,6 +165,32 @@ def test_licences_are_stated_or_inherited(spark):
     assert len(got) == len(rows) and all(r.licence == want[r.path] for r in got)
 
 
+def test_licences_are_found_among_other_words(spark):
+    mit = """MIT License
+
+    Copyright (c) 2024 Jane Doe
+
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+    rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+    persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
+    and this permission notice shall be included in all copies or substantial portions of the Software."""
+    cases = [
+        (f"{prose(20)}\nAll rights reserved.", "Proprietary"),
+        ("Copyright 2024 Jane Doe. Released under the MIT License.", "MIT"),
+        (f"# Copyright 2024 {prose(12)}. Licensed under the Apache License 2.0 {prose(30)}", "Apache-2.0"),
+        ("(c) 2020 Jane Doe. All rights reserved. Released under the MIT License.", "MIT"),
+        (mit, "MIT"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nThis version incorporates the GNU General Public License", "LGPL-3.0"),
+        ("Some rights reserved.", None),
+        ("It may be released under this License.", None),
+    ]
+    rows = [(f"{i}/file", text) for i, (text, _) in enumerate(cases)] + [(f"x/{i}", prose(40)) for i in range(300)]
+    got = {r.path: r.licence for r in licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [got[f"{i}/file"] for i in range(len(cases))] == [licence for _, licence in cases]
+    assert all(got[f"x/{i}"] is None for i in range(300))
+
+
 def test_empty_table_gives_empty_results(docs):
     none = docs.limit(0)
     for found in (near_duplicates(none), find_secrets(none)[0], token_counts(none), text_scores(none), contamination(none, none, item="doc_id")):
