@@ -14,7 +14,9 @@ import numpy as np
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object|math|canvas|audio|video)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|noscript|template|title|textarea)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    # These may be closed in the start tag or never; then only the tag is left out.
+    r"|<(select|button|svg|iframe|object|canvas|audio|video|annotation|annotation-xml)(?=[\s/>])[^>]*+>(?:(?<=/>)|.*?</\2\s*+>|)"
     r"|<(/?)([a-z][^\s/>]*+)([^>\"']*+(?:\"[^\"]*+\"[^>\"']*+|'[^']*+'[^>\"']*+)*+)>"
     r"|<[!?/a-z][^>]*+>",
     re.S | re.I,
@@ -23,7 +25,9 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends, and those that such an end cannot leave.
@@ -66,9 +70,9 @@ def blocks(page: str) -> list[Block]:
             parts.append(html.unescape(page[at : m.start()]))
             linked += links * len(parts[-1])
         at = m.end()
-        if not m[3]:
+        if not m[4]:
             continue
-        tag, ending = m[3].lower(), bool(m[2])
+        tag, ending = m[4].lower(), bool(m[3])
         if tag == "br":
             parts.append(" ")
         elif tag in _INLINE:
@@ -89,7 +93,7 @@ def blocks(page: str) -> list[Block]:
                 if stack[i][0] in within:
                     break
             if tag not in _EMPTY:
-                names = [w.lower() for v in _NAMES.findall(m[4]) for w in _PART.findall("".join(v))] if "=" in m[4] else []
+                names = [w.lower() for v in _NAMES.findall(m[5]) for w in _PART.findall("".join(v))] if "=" in m[5] else []
                 stack.append((tag, (tag, *(f".{n}" for n in names))))
     if at < len(page):
         parts.append(html.unescape(page[at:]))

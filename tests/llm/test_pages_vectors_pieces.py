@@ -28,6 +28,20 @@ def test_main_text(spark):
     assert [b.text for b in blocks("a<p>b<p>c<div>d<script><p>no")] == ["a", "b", "c", "d"]
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ('<p>a<svg class="i"/>b</p><p>c</p>', ["ab", "c"]),
+        ("<p>a</p><video src=x /><p>b</p><video>no</video><p>c</p>", ["a", "b", "c"]),
+        ("<video-player><p>a</p></video-player><button-group>b</button-group><p>c", ["a", "b", "c"]),
+        ("<p>a <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> b<math/></p><p>c", ["a x=2 b", "c"]),
+        ("<p>a<svg><text>no</text></svg><BUTTON>no</BUTTON></p><canvas><p>b", ["a", "b"]),
+    ],
+)
+def test_text_after_skipped_elements_stays(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
 def test_labeller_on_pages_that_it_has_not_seen():
     maker = PageMaker(seed=99)
     pages = [maker.page() for _ in range(150)]
