@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sigmatrack.llm.common import written
 from sigmatrack.llm.decontaminate import contamination
 from sigmatrack.llm.queries import toxicity_scores
-from sigmatrack.llm.secret_scan import find_secrets
+from sigmatrack.llm.secret_scan import find_with_ledger
 from sigmatrack.llm.segmentations import segmentations
 from sigmatrack.llm.simhash import near_duplicates
 from sigmatrack.sources.tables import load
@@ -47,9 +47,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return _without(docs, found.where("n_hit > 0"), "leaking-documents")
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
     """All documents, with [secret] in place of every secret; n_chars follows the text."""
-    found, _ = find_secrets(docs)
+    found = find_with_ledger(docs, ledger)
     spans = written(found.where("size(found) > 0").select("blob", "found").dropDuplicates(["blob"]), "secret-spans")
     masked = F.expr(
         """aggregate(found, struct(0 as at, '' as said),
@@ -82,9 +82,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a table folder."""
+def run(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """All stages over the documents of a table folder. Texts in the ``ledger`` folder are not scanned for secrets again."""
     docs = load(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        own = {"ledger": ledger} if stage is mask_secrets else {}
+        docs = written(stage(spark, docs, folder, **own), name.replace(" ", "-"))
     return docs

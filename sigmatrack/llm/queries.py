@@ -10,7 +10,7 @@ from sigmatrack.llm.embedding_links import near_vectors
 from sigmatrack.llm.language_model import text_scores
 from sigmatrack.llm.license_scan import licences
 from sigmatrack.llm.main_text import main_text
-from sigmatrack.llm.secret_scan import find_secrets
+from sigmatrack.llm.secret_scan import find_with_ledger
 from sigmatrack.llm.segmentations import segmentations
 from sigmatrack.llm.simhash import near_duplicates
 from sigmatrack.llm.token_counts import token_counts
@@ -60,9 +60,9 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: how many of each kind, and where."""
-    found, _ = find_secrets(load(spark, folder, "documents"))
+def secret_job(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where. Texts in the ``ledger`` folder are not scanned again."""
+    found = find_with_ledger(load(spark, folder, "documents"), ledger)
     kind = lambda span: F.substring_index(span["rule"], ":", 1)
     spans = F.coalesce("found", F.array())
 

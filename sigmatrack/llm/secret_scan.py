@@ -149,3 +149,18 @@ def find_secrets(
         scans = ledger.unionByName(new).groupBy("blob").agg(F.flatten(F.collect_list("found")).alias("found"))
         scans = scans.select("blob", F.filter("found", lambda x: F.array_contains(current, x["rule"])).alias("found"))
     return blobs.join(scans.select("blob", F.array_sort("found").alias("found")), "blob", "left"), new
+
+
+def find_with_ledger(versions: DataFrame, folder: str | None) -> DataFrame:
+    """Findings of ``find_secrets``; the Parquet ledger in ``folder`` is read if present, and gets the new rows.
+
+    Without a folder every blob is scanned.
+    """
+    if folder is None:
+        return find_secrets(versions)[0]
+    spark = versions.sparkSession
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    there = root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root)
+    found, new = find_secrets(versions, spark.read.schema(LEDGER).parquet(folder) if there else None)
+    new.write.mode("append").parquet(folder)
+    return found

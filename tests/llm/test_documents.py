@@ -202,3 +202,14 @@ def test_digest_of_spans(spark, tmp_path):
     for r in queries.secret_job(spark, str(tmp_path)).collect():
         spans = ",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(base_spans(TEXTS[r.doc_id])))
         assert (r.spans, r.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+
+
+def test_secret_job_scans_only_what_its_ledger_lacks(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    rows = ROWS[:-2]
+    for part, n in (("some", 15), ("all", len(rows)), ("all", len(rows))):
+        folder = str(tmp_path / part)
+        spark.createDataFrame(rows[:n], "doc_id bigint, text string").write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+        got = queries.secret_job(spark, folder, ledger)
+        assert sorted(got.collect()) == sorted(queries.secret_job(spark, folder).collect())
+        assert spark.read.parquet(ledger).count() == len({t or "" for _, t in rows[:n]})
