@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmatrack.llm.centroid_clusters import clusters
 from sigmatrack.llm.decontaminate import contamination
 from sigmatrack.llm.embedding_links import near_vectors
 from sigmatrack.llm.language_model import text_scores
@@ -13,6 +14,7 @@ from sigmatrack.llm.main_text import main_text
 from sigmatrack.llm.secret_scan import find_with_ledger
 from sigmatrack.llm.segmentations import segmentations
 from sigmatrack.llm.simhash import near_duplicates
+from sigmatrack.llm.source_mix import mix
 from sigmatrack.llm.token_counts import token_counts
 from sigmatrack.llm.toxicity import fit, toxicity
 from sigmatrack.sources.tables import load
@@ -111,3 +113,13 @@ def segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, and the length of the text that each decodes to."""
     found = segmentations(load(spark, folder, "documents"), k=2, decode=True)
     return found.withColumn("n_chars", F.length("decoded")).drop("decoded")
+
+
+def cluster_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 16 clusters after three rounds, with each cluster's spread."""
+    return clusters(load(spark, folder, "embeddings"), k=16, rounds=3)
+
+
+def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    return mix(load(spark, folder, "documents"), weights=(5, 2, 1), most=3)
