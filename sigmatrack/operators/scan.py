@@ -38,6 +38,8 @@ INTERNAL = (KIND, PARAM, STATE_X, STATE_COV)
 NIS, PROFILE = "nis", "profile"
 ESTIMATE_NAMES = ("px", "py", "vel", "yaw", "yaw_rate")
 N_MEASURED = {"L": 2, "R": 3}
+# What a filter step raises on values that it cannot go on from.
+STEP_ERRORS = (np.linalg.LinAlgError, OverflowError, ValueError)
 # When this few tracks remain active in a batch, each is finished in a scalar
 # loop (``_ukf.step_one``, bit-identical to the vectorised step).
 SCALAR_TRACKS = 6
@@ -77,7 +79,7 @@ class TrackScanner:
     """Runs the filter over a sorted stream of Arrow batches of one partition."""
 
     def __init__(self, key_cols, order_cols, params, resume_col=None, dedupe=True, out_fields=None,
-                 copies=1, last_only=False, made=("cov",)):
+                 copies=1, last_only=False, made=("cov",), give_up_above=None, truth=None):
         self.key_cols = list(key_cols)
         self.order_cols = list(order_cols)
         self.params = np.asarray(params, dtype=np.float64).reshape(-1, _ukf.N_PARAMS)
@@ -90,6 +92,9 @@ class TrackScanner:
         self.copies = copies  # profiles that each reading runs under
         self.last_only = last_only  # give only each track's last row of a batch
         self.made = made  # columns to add beside the estimate: cov, NIS, PROFILE
+        # A track that fails after a value above this gives nulls from there on; None: every failure is an error.
+        self.give_up_above = give_up_above
+        self.truth = truth  # columns with the true position: give errors summed by track, not rows
         self.carry = None
 
     # -- state carried between batches ------------------------------------
@@ -124,7 +129,10 @@ class TrackScanner:
     def process(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         n = batch.num_rows
         if n == 0:
-            return self._output(batch, np.zeros(0, bool), np.zeros((0, 5)), np.zeros((0, 25)), np.zeros(0), np.zeros(0, int))
+            none = np.zeros(0, dtype=int)
+            if self.truth:
+                return self._summed(batch, none, none > 0, none > 0, np.zeros((0, 5)), none)
+            return self._output(batch, none > 0, np.zeros((0, 5)), np.zeros((0, 25)), np.zeros(0), none)
         changed = np.ones(n, dtype=bool)
         all_same = np.ones(n - 1, dtype=bool)
         for c in self.key_cols:
@@ -183,18 +191,22 @@ class TrackScanner:
         ginit = np.zeros(n_groups, dtype=bool)
         gfloor_set = np.zeros(n_groups, dtype=bool)
         gfloor = np.zeros(n_groups, dtype=np.int64)
+        gwild = np.zeros(n_groups, dtype=bool)  # has had a value above give_up_above
+        glost = np.zeros(n_groups, dtype=bool)  # gives nulls from now on
         if continues:
             c = self.carry
             gx[first], gP[first], gts_int[first], ginit[first] = c["x"], c["P"], c["ts_int"], c["init"]
             gfloor_set[first], gfloor[first] = c["floor_set"], c["floor"]
+            gwild[first], glost[first] = c["wild"], c["lost"]
 
         out_x = np.full((n * m, 5), np.nan)
         out_P = np.full((n * m, 25), np.nan)
         out_nis = np.full(n * m, np.nan)
         emit = np.zeros(n * m, dtype=bool)
+        lost = np.zeros(n * m, dtype=bool)
 
         ctx = (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x if has_states else None,
-               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, out_nis, emit)
+               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, gwild, glost, out_x, out_P, out_nis, emit, lost)
         for k in range(int(lengths.max())):
             act = np.flatnonzero(lengths > k)
             if act.size <= SCALAR_TRACKS:
@@ -217,6 +229,10 @@ class TrackScanner:
             if not take.any():
                 continue
             g, r = act[take], rows[take]
+            emit[r] = True
+            if glost.any():
+                lost[r] = glost[g]
+                g, r = g[~glost[g]], r[~glost[g]]
             fresh = ~ginit[g]
             if fresh.any():
                 gf, rf = g[fresh], r[fresh]
@@ -232,14 +248,23 @@ class TrackScanner:
                 try:
                     x1, P1 = _ukf.step(*args, nis=nis)
                 except np.linalg.LinAlgError as err:
-                    bad = _ukf.first_failing(_ukf.step, len(rc), *args)
-                    self._fail(batch, rc[bad if bad is not None else 0], err)
+                    if self.give_up_above is None:
+                        bad = _ukf.first_failing(_ukf.step, len(rc), *args)
+                        self._fail(batch, rc[bad if bad is not None else 0], err)
+                    x1, P1 = self._apart(args, nis)
+                if self.give_up_above is not None:
+                    bad = ~(np.isfinite(x1).all(axis=1) & np.isfinite(P1).all(axis=(1, 2)))
+                    if bad.any():
+                        self._give_up(batch, rc[bad], gwild[gc[bad]])
+                        glost[gc[bad]] = lost[rc[bad]] = True
+                        x1[bad], P1[bad], nis[bad] = np.nan, np.nan, np.nan
                 gx[gc], gP[gc], gts_int[gc] = x1, P1, ts_int[rc]
                 out_x[rc], out_P[rc], out_nis[rc] = x1, P1.reshape(-1, 25), nis
-            emit[r] = True
+            if self.give_up_above is not None:
+                gwild[g] |= self._wild(gx[g], gP[g])
 
         finite = np.isfinite(out_x).all(axis=1) & np.isfinite(out_P).all(axis=1)
-        self._check(batch, emit & ~finite, "estimate is not finite")
+        self._check(batch, emit & ~finite & ~lost, "estimate is not finite")
         self.carry = {
             "key": [batch.column(c)[n - 1].as_py() for c in self.key_cols],
             "last_order": [batch.column(c)[n - 1].as_py() for c in self.order_cols],
@@ -250,7 +275,11 @@ class TrackScanner:
             "init": ginit[last].copy(),
             "floor_set": gfloor_set[last].copy(),
             "floor": gfloor[last].copy(),
+            "wild": gwild[last].copy(),
+            "lost": glost[last].copy(),
         }
+        if self.truth:
+            return self._summed(batch, starts, emit, lost, out_x, param_idx)
         if self.last_only:
             rows = np.flatnonzero(emit)
             group = np.searchsorted(starts, rows, side="right")
@@ -258,14 +287,36 @@ class TrackScanner:
         emit &= param_idx < self.profiles
         return self._output(batch, emit, out_x, out_P, out_nis, param_idx)
 
+    def _wild(self, x, P):
+        """Which tracks have a value above the bound beyond which rounding decides their estimates."""
+        size = np.maximum(np.abs(x).max(axis=-1), np.abs(P).reshape(*x.shape[:-1], 25).max(axis=-1))
+        return size > self.give_up_above
+
+    def _give_up(self, batch, rows, wild, err=None):
+        """Fail unless all tracks of ``rows`` may go on without estimates."""
+        if self.give_up_above > 0 and not np.all(wild):
+            self._fail(batch, np.atleast_1d(rows)[np.argmin(wild)], err, "filter step fails or estimate is not finite")
+
+    @staticmethod
+    def _apart(args, nis):
+        """One filter step for each track on its own; NaN where it fails."""
+        x, P = np.full_like(args[0], np.nan), np.full_like(args[1], np.nan)
+        for i in range(len(x)):
+            try:
+                x[i : i + 1], P[i : i + 1] = _ukf.step(*(a[i : i + 1] for a in args), nis=nis[i : i + 1])
+            except np.linalg.LinAlgError:
+                nis[i] = np.nan
+        return x, P
+
     def _finish_scalar(self, batch, ctx, g, r0, r1):
         """Run rows r0..r1-1 of group ``g`` one by one with the scalar step."""
         (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x, st_cov,
-         gx, gP, gts_int, ginit, gfloor_set, gfloor, out_x, out_P, out_nis, emit) = ctx
+         gx, gP, gts_int, ginit, gfloor_set, gfloor, gwild, glost, out_x, out_P, out_nis, emit, lost) = ctx
         params = self.params_list
         x, P = gx[g].tolist(), gP[g].reshape(-1).tolist()
         prev, init = int(gts_int[g]), bool(ginit[g])
         floor_set, floor = bool(gfloor_set[g]), int(gfloor[g])
+        wild, gone = bool(gwild[g]), bool(glost[g])
         rows, xs, Ps, nis = [], [], [], []
         for r in range(r0, r1):
             if kind[r] == 0:
@@ -275,6 +326,9 @@ class TrackScanner:
                 continue
             if dup[r] or (floor_set and int(resume[r]) <= floor):
                 continue
+            if gone:
+                emit[r] = lost[r] = True
+                continue
             if not init:
                 x0, P0 = _ukf.init_state(is_radar[r : r + 1], z[r : r + 1], self.params[param_idx[r : r + 1]])
                 x, P, init = x0[0].tolist(), P0[0].reshape(-1).tolist(), True
@@ -283,8 +337,18 @@ class TrackScanner:
                 dt = (int(ts_int[r]) - prev) / 1e6
                 try:
                     x, P = _ukf.step_one(x, P, dt, bool(is_radar[r]), z[r].tolist(), params[param_idx[r]], nis)
-                except np.linalg.LinAlgError as err:
-                    self._fail(batch, r, err)
+                    failure = None
+                except STEP_ERRORS as err:
+                    if self.give_up_above is None:
+                        self._fail(batch, r, err)
+                    failure = err
+                if self.give_up_above is not None and (failure or not (np.isfinite(x).all() and np.isfinite(P).all())):
+                    self._give_up(batch, r, wild, failure)
+                    del nis[len(rows) :]
+                    emit[r] = lost[r] = gone = True
+                    continue
+            if self.give_up_above is not None:
+                wild = wild or bool(self._wild(np.array(x), np.array(P)))
             prev = int(ts_int[r])
             rows.append(r)
             xs.append(x)
@@ -296,15 +360,30 @@ class TrackScanner:
             emit[rows] = True
         gx[g], gP[g], gts_int[g], ginit[g] = x, np.array(P).reshape(5, 5), prev, init
         gfloor_set[g], gfloor[g] = floor_set, floor
+        gwild[g], glost[g] = wild, gone
+
+    def _summed(self, batch, starts, emit, lost, out_x, param_idx) -> pa.RecordBatch:
+        """One row for each track and profile of the batch: readings with a true position, summed squared distance, failure."""
+        true = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in self.truth]
+        far = sum((np.tile(t, self.copies) - out_x[:, i]) ** 2 for i, t in enumerate(true))
+        scored = emit & ~lost & np.isfinite(np.tile(true[0] + true[1], self.copies))
+        sums = [np.add.reduceat(v, starts) if len(starts) else v for v in (scored.astype(np.int64), np.where(scored, far, 0.0), lost.astype(np.int64))]
+        keep = np.flatnonzero(param_idx[starts] < self.profiles)
+        own = batch.take(pa.array(starts[keep] % max(batch.num_rows, 1)))
+        made = {"n": sums[0][keep], "squares": sums[1][keep], "failed": sums[2][keep] > 0, PROFILE: param_idx[starts[keep]]}
+        cols = [pa.array(made[f.name]) if f.name in made else own.column(f.name) for f in self.out_fields]
+        return pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(cols, self.out_fields)], schema=pa.schema(self.out_fields))
 
     def _output(self, batch, emit, out_x, out_P, out_nis, param_idx) -> pa.RecordBatch:
         rows = np.flatnonzero(emit)
         kept = batch.take(pa.array(rows % max(batch.num_rows, 1)))
-        made = {name: pa.array(out_x[rows, i]) for i, name in enumerate(ESTIMATE_NAMES)}
+        # Lost tracks have null estimates.
+        made = {name: pa.array(out_x[rows, i], from_pandas=True) for i, name in enumerate(ESTIMATE_NAMES)}
         schema = pa.schema(self.out_fields)
         if "cov" in self.made:
             offsets = pa.array(np.arange(0, 25 * (rows.size + 1), 25, dtype=np.int32))
-            made["cov"] = pa.ListArray.from_arrays(offsets, pa.array(out_P[rows].reshape(-1)))
+            gone = pa.array(np.isnan(out_P[rows, 0])) if self.give_up_above is not None else None
+            made["cov"] = pa.ListArray.from_arrays(offsets, pa.array(out_P[rows].reshape(-1)), mask=gone)
         if NIS in self.made:
             made[NIS] = pa.array(out_nis[rows], from_pandas=True)  # null after a track's first reading
         if PROFILE in self.made:

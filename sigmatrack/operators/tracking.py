@@ -86,6 +86,8 @@ def track(
     cov: bool = True,
     nis: bool = False,
     last_only: bool = False,
+    give_up_above: float | None = None,
+    truth: tuple | None = None,
 ) -> DataFrame:
     """Fuse each track's readings with the unscented filter: one estimate per reading.
 
@@ -118,6 +120,14 @@ def track(
       distance from the expected reading in units of the expected spread, null
       for a track's first.
     * ``last_only`` gives only the row of each track's last applied reading.
+    * A track whose covariance has no factor or inverse, or whose estimate is
+      not finite, fails the job. With ``give_up_above`` it has null estimates
+      from that reading on instead, if one of its values was above this
+      bound before; 0 allows it for every track.
+    * ``truth`` names two columns with the true position. The result is then not
+      the estimates but what they miss by: parts of each track with ``n``
+      readings that have a finite true position, ``squares``, their summed squared distance from it,
+      and ``failed``, whether the track has null estimates. Sum them by track.
     """
     key = _as_list(key)
     order_by = _as_list(order_by)
@@ -177,10 +187,17 @@ def track(
         + [T.StructField(nm, T.DoubleType()) for nm in ESTIMATE_NAMES]
         + extra
     )
+    if truth is not None:
+        if last_only:
+            raise ValueError("errors are summed over all readings, so last_only does not apply")
+        kept = [df.schema[c] for c in key] + [T.StructField(PROFILE, T.IntegerType())] * (sweep is not None)
+        sums = (("n", T.LongType()), ("squares", T.DoubleType()), ("failed", T.BooleanType()))
+        out_schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in sums])
     arrow_fields = _arrow_fields(out_schema)
 
     def scan_partition(batches):
-        scanner = TrackScanner(group, order_by, params, resume_col, dedupe, arrow_fields, copies, last_only, made)
+        scanner = TrackScanner(group, order_by, params, resume_col, dedupe, arrow_fields, copies, last_only, made,
+                               give_up_above, truth)
         held = None  # with last_only, a row that the next batch may replace
         for batch in batches:
             out = scanner.process(batch)

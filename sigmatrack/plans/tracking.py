@@ -27,6 +27,8 @@ STATE_COLUMNS = ("track_id", "seq", "timestamp_us", "x", "cov")
 FORECAST_HORIZONS_S = (0.5, 1.0, 2.0, 5.0)
 # End of the recording day, 2026-03-02 18:00:00 UTC, in microseconds.
 END_OF_DAY_US = 1772474400000000
+# Without radar, long gaps drive some estimates beyond this. Rounding decides them from there on, and tracks may fail.
+LOST_ABOVE = 1e8
 # 95% bounds of the chi-square distribution with 2 (lidar) and 3 (radar) degrees of freedom.
 NIS_BOUNDS = {"L": 5.991464547107979, "R": 7.814727903251179}
 
@@ -84,9 +86,12 @@ def track_event_time_order_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lidar_only_tracking_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Tracks from their lidar readings alone; time steps span the removed radar readings."""
+    """Tracks from their lidar readings alone; time steps span the removed radar readings.
+
+    A track that fails after its values have passed ``LOST_ABOVE`` has null estimates from there on.
+    """
     r = readings(spark, tables).where(F.col("sensor_type") == F.lit("L"))
-    return TR.track(r).select(*ESTIMATE_COLUMNS)
+    return TR.track(r, give_up_above=LOST_ABOVE).select(*ESTIMATE_COLUMNS)
 
 
 def radar_only_tracking_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -326,13 +331,14 @@ def sensor_ablation_rmse_job(spark: SparkSession, tables: str) -> DataFrame:
 
     One tracker pass: each reading enters the 'fused' track and the track of
     its own sensor's mode, keyed by (mode, track_id); the modes are added
-    before the shuffle, so a long track's modes run in different tasks.
+    before the shuffle, so a long track's modes run in different tasks. Only estimates
+    that exist count (see ``lidar_only_tracking_job``).
     """
     r = readings(spark, tables, with_truth=True)
     own = F.when(F.col("sensor_type") == F.lit("L"), F.lit("lidar")).otherwise(F.lit("radar"))
     modes = ("mode", F.array(F.lit("fused"), own))
-    est = _scored(TR.track(r, key=("mode", "track_id"), fan_out=modes, cov=False))
-    pos = F.col("_has_pos")
+    est = _scored(TR.track(r, key=("mode", "track_id"), fan_out=modes, cov=False, give_up_above=LOST_ABOVE))
+    pos = F.col("_has_pos") & F.col("px").isNotNull()
     g = est.groupBy("track_id", "mode").agg(
         F.count(F.when(pos, 1)).alias("n"),
         _rmse("px", "_gpx", pos).alias("rmse_px"),
