@@ -162,6 +162,13 @@ def read_sensor_log_job(spark: SparkSession, tables: str) -> DataFrame:
     return log_lines(load(spark, tables, "sensor_logs"))
 
 
+def file_print() -> list:
+    """Aggregates that tell files apart by their lines (line_no, value): ``lines``, ``h1`` and ``h2``."""
+    h1 = F.xxhash64("line_no", "value").cast("decimal(38,0)")
+    h2 = F.xxhash64("value", "line_no").cast("decimal(38,0)")
+    return [F.count("*").alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")]
+
+
 def duplicate_recordings_job(spark: SparkSession, tables: str) -> DataFrame:
     """Log files uploaded more than once: same line count and equal text at every line.
 
@@ -171,9 +178,7 @@ def duplicate_recordings_job(spark: SparkSession, tables: str) -> DataFrame:
     is never taken for a copy.
     """
     logs = load(spark, tables, "sensor_logs").select("path", "line_no", "value")
-    h1 = F.xxhash64("line_no", "value").cast("decimal(38,0)")
-    h2 = F.xxhash64("value", "line_no").cast("decimal(38,0)")
-    prints = logs.groupBy("path").agg(F.count("*").alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+    prints = logs.groupBy("path").agg(*file_print())
     groups = prints.groupBy("lines", "h1", "h2").agg(F.min("path").alias("group_path"), F.count("*").alias("files"))
     alike = prints.join(groups.where("files > 1"), ["lines", "h1", "h2"]).select("path", "group_path", "lines")
     lines = logs.join(alike, "path")
