@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give free memory back to the system: a Python worker outlives its tasks and would keep it from the stages after."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError):
+        pass  # not glibc
+
+
 def byte_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
     """(keys, UTF-8 texts) in small slices from batches of (key, text); a null text is empty."""
     for batch in batches:
@@ -41,6 +53,8 @@ def byte_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[by
             part = batch.slice(at, ROWS_AT_ONCE)
             texts = part.column(1).cast(pa.binary()).to_pylist()
             yield part.column(0).to_pylist(), [t or b"" for t in texts]
+        del batch
+    release_memory()
 
 
 def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:

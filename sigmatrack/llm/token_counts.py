@@ -26,6 +26,8 @@ from sigmatrack.llm.common import text_rows
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: One space between characters that are not white space: the splitter always cuts before it.
 _FORCED = re.compile(r"(?<=\S) (?=\S)")
+#: White space that is too long for the split pattern's look-ahead. The pattern's white space is Unicode's, not Python's.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @functools.lru_cache(maxsize=4)
@@ -43,16 +45,27 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of ``text``. Very long white space is one piece, but for its last character if more text follows."""
+    tokens, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode(text[at : run.start()], allowed_special="all")
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode(text[at:], allowed_special="all")
+
+
 def _starts(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Where each token of ``text`` starts, in UTF-8 bytes, and where the last one ends."""
-    tokens = encoding.encode(text, allowed_special="all")
+    tokens = encode(encoding, text)
     return np.cumsum([0, *map(len, encoding.decode_tokens_bytes(tokens))])
 
 
 def count_tokens(encoding: tiktoken.Encoding, text: str, chunk: int = 65_536, overlap: int = 256) -> int:
     """Tokens of ``text``; ``chunk`` and ``overlap`` are in characters and change memory, not the count."""
     if len(text) <= chunk:
-        return len(encoding.encode(text, allowed_special="all"))
+        return len(encode(encoding, text))
     total, start, end = 0, 0, chunk
     own = _starts(encoding, text[start:end])
     while end < len(text):

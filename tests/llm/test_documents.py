@@ -17,7 +17,7 @@ from sigmatrack.llm.language_model import text_scores
 from sigmatrack.llm.license_scan import licences
 from sigmatrack.llm.secret_scan import RULES, Rule, find_secrets
 from sigmatrack.llm.simhash import near_duplicates
-from sigmatrack.llm.token_counts import token_counts
+from sigmatrack.llm.token_counts import count_tokens, load_encoding, token_counts
 from sigmatrack.llm.toxicity import fit, toxicity
 
 rng = np.random.default_rng(3)
@@ -213,3 +213,14 @@ def test_secret_job_scans_only_what_its_ledger_lacks(spark, tmp_path):
         got = queries.secret_job(spark, folder, ledger)
         assert sorted(got.collect()) == sorted(queries.secret_job(spark, folder).collect())
         assert spark.read.parquet(ledger).count() == len({t or "" for _, t in rows[:n]})
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "a", " \u3000"])
+def test_tokens_of_very_long_runs(run):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, own = Tokenizer.from_file(path), load_encoding(path)
+    long = run * (2_000_000 if len(run) == 1 else 12_345)
+    for text in (f"one{long}two  three", run * 12_345, f"one {run * 12_345}\n{run * 12_345}.\n"):
+        assert count_tokens(own, text) == len(whole.encode(text, add_special_tokens=False).ids)

@@ -146,3 +146,17 @@ def test_pipeline_stages_decide(spark, tmp_path):
     masked = docs.where("doc_id = 403").first()
     assert masked.text.endswith(" [secret] end") and masked.n_chars == len(masked.text)
     assert pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).select("doc_id").distinct().count() == len(kept[3])
+
+
+def test_pipeline_stages_keep_columns_with_names_of_their_own(spark):
+    import corpus_pipeline as pipeline
+
+    rows = [(1, "token=abcdef99 end", 7, "b", 5), (2, None, 7, "b", 5), (None, "secret: abcdef99", 7, "b", 5)]  # invented secrets
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, out int, blob string, found int")
+    got = pipeline.mask_secrets(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == [(1, "[secret] end", 7, "b", 5), (2, None, 7, "b", 5), (None, "[secret]", 7, "b", 5)]
+    assert pipeline.mask_secrets(spark, docs.limit(0), "").isEmpty()
+    kept = pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 3
+    assert pipeline.drop_near_duplicates(spark, docs.limit(0), "").isEmpty()
