@@ -20,8 +20,15 @@ from sigmatrack.sources.tables import load
 
 def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids``. The ids are written first, so Spark knows their size."""
-    out = written(ids.select(F.col("doc_id").alias("out")).distinct(), name)
-    return docs.join(out, F.col("doc_id").eqNullSafe(F.col("out")), "left_anti")
+    out = written(ids.select("doc_id").distinct(), name)
+    return docs.join(out, docs["doc_id"].eqNullSafe(out["doc_id"]), "left_anti")
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that is no column of ``docs``."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,21 +55,24 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
-    """All documents, with [secret] in place of every secret; n_chars follows the text."""
+    """All documents, with [secret] in place of every secret; n_chars follows the text, if there is such a column."""
     found = find_with_ledger(docs, ledger)
-    spans = written(found.where("size(found) > 0").select("blob", "found").dropDuplicates(["blob"]), "secret-spans")
+    own, spans_of = _unused(docs, "blob"), _unused(docs, "found")
+    spans = found.where("size(found) > 0").dropDuplicates(["blob"]).select(F.col("blob").alias(own), F.col("found").alias(spans_of))
     masked = F.expr(
-        """aggregate(found, struct(0 as at, '' as said),
+        f"""aggregate({spans_of}, struct(0 as at, '' as said),
             (s, x) -> if(x.start >= s.at,
                 struct(x.end as at, concat(s.said, substring(text, s.at + 1, x.start - s.at), '[secret]') as said),
                 struct(greatest(s.at, x.end) as at, s.said as said)),
             s -> concat(s.said, substring(text, s.at + 1)))"""
     )
-    joined = docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(spans, "blob", "left")
-    some = F.col("found").isNotNull()
+    joined = docs.withColumn(own, F.sha2(F.coalesce("text", F.lit("")), 256)).join(written(spans, "secret-spans"), own, "left")
+    some = F.col(spans_of).isNotNull()
     joined = joined.withColumn("text", F.when(some, masked).otherwise(F.col("text")))
-    size = F.when(some, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumn("n_chars", size).select(docs.columns)
+    if "n_chars" in docs.columns:
+        size = F.when(some, F.length("text")).otherwise(F.col("n_chars"))
+        joined = joined.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
+    return joined.select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
