@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tracking as TR
+from ..operators.meetings import meetings
 from ..operators.report import unpack_state
 from ..operators.scan import ESTIMATE_NAMES
 from ..operators.smoothing import smoothed_tracks
+from ..session import run_dir
 from .tracking import readings
 
 
@@ -38,3 +40,10 @@ def smoothed_tracks_job(spark: SparkSession, tables: str) -> DataFrame:
 def positions_each_second_job(spark: SparkSession, tables: str) -> DataFrame:
     """Where every object was at each full second in which it was seen."""
     return positions_on_clock(readings(spark, tables))
+
+
+def objects_that_met_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of objects that came within 10 m of each other, when and how close."""
+    path = run_dir(spark, "positions")  # written once, as the join reads them several times
+    positions_on_clock(readings(spark, tables)).select("track_id", "time_us", "px", "py").write.parquet(path)
+    return meetings(spark.read.parquet(path), within=10.0)
