@@ -28,7 +28,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmatrack.llm.common import ODD, mix, text_rows
+from sigmatrack.llm.common import ODD, mix, release_memory, text_rows
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}({_SPACE}*[^{_SPACE}]*)")
@@ -363,6 +363,8 @@ def segmentations(
     sharpness: float = 1.0,
     decode: bool = False,
     edges_kept: int = EDGES_KEPT,
+    chars_at_once: int = TEXT_AT_ONCE,
+    share: bool = True,
 ) -> DataFrame:
     """(key, rank, ids, log_prob, log_inclusion): up to ``k`` distinct segmentations of each text, best perturbed value first.
 
@@ -371,7 +373,8 @@ def segmentations(
     ``log_inclusion`` is that of its chance to be among the samples, given the
     first value that is not. A larger ``sharpness`` favours frequent pieces.
     ``decode`` adds a column ``decoded``, the text that the ids give back.
-    ``edges_kept`` trades a worker's memory for time and changes no result.
+    ``edges_kept`` and ``chars_at_once`` trade a worker's memory for time, as does ``share``: whether word lattices
+    stay for the worker's next task. None of them changes a result.
     ``model`` names a SentencePiece file that every executor can read; the default
     is piece_bpe_32k.model in the folder TOKENIZER_DIR.
 
@@ -393,10 +396,14 @@ def segmentations(
                     held.append(content)
                     size += len(content)
                     at += 1
-                    if size >= TEXT_AT_ONCE or at == batch.num_rows:
+                    if size >= chars_at_once or at == batch.num_rows:
                         own = sample(lattices, pieces.normalize(held), seeds[begin:at], k)
                         yield _rows(lattices, own, keys.slice(begin, at - begin), key, load_speller(model_path(model)) if decode else None)
                         held, begin, size = [], at, 0
+        if not share:
+            del lattices
+            load_lattices.cache_clear()
+            release_memory()
 
     seeded = docs.select(F.col(key).cast("bigint"), text, F.xxhash64(F.col(key).cast("bigint")))
     schema = f"`{key}` bigint, rank int, ids array<int>, log_prob double, log_inclusion double"
