@@ -78,9 +78,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str, ledger: str
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Two sampled segmentations of every document, for training with subword regularisation.
 
-    The workers still hold memory of the stages before, so fewer word lattices are kept.
+    The workers have served the stages before and will serve others, so they hold little at a time and keep nothing.
     """
-    return segmentations(docs, k=2, edges_kept=2_500_000)
+    return segmentations(docs, k=2, edges_kept=1_000_000, chars_at_once=200_000, share=False)
 
 
 STAGES = [
