@@ -79,7 +79,7 @@ class TrackScanner:
     """Runs the filter over a sorted stream of Arrow batches of one partition."""
 
     def __init__(self, key_cols, order_cols, params, resume_col=None, dedupe=True, out_fields=None,
-                 copies=1, last_only=False, made=("cov",), give_up_above=None, truth=None):
+                 copies=1, last_only=False, made=("cov",), give_up_above=None, truth=None, restart=False):
         self.key_cols = list(key_cols)
         self.order_cols = list(order_cols)
         self.params = np.asarray(params, dtype=np.float64).reshape(-1, _ukf.N_PARAMS)
@@ -94,6 +94,7 @@ class TrackScanner:
         self.made = made  # columns to add beside the estimate: cov, NIS, PROFILE
         # A track that fails after a value above this gives nulls from there on; None: every failure is an error.
         self.give_up_above = give_up_above
+        self.restart = restart  # a track that a step back in time has spoilt starts anew
         self.truth = truth  # columns with the true position: give errors summed by track, not rows
         self.carry = None
 
@@ -193,11 +194,12 @@ class TrackScanner:
         gfloor = np.zeros(n_groups, dtype=np.int64)
         gwild = np.zeros(n_groups, dtype=bool)  # has had a value above give_up_above
         glost = np.zeros(n_groups, dtype=bool)  # gives nulls from now on
+        gback = np.zeros(n_groups, dtype=bool)  # has had a step back in time
         if continues:
             c = self.carry
             gx[first], gP[first], gts_int[first], ginit[first] = c["x"], c["P"], c["ts_int"], c["init"]
             gfloor_set[first], gfloor[first] = c["floor_set"], c["floor"]
-            gwild[first], glost[first] = c["wild"], c["lost"]
+            gwild[first], glost[first], gback[first] = c["wild"], c["lost"], c["back"]
 
         out_x = np.full((n * m, 5), np.nan)
         out_P = np.full((n * m, 25), np.nan)
@@ -206,7 +208,7 @@ class TrackScanner:
         lost = np.zeros(n * m, dtype=bool)
 
         ctx = (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x if has_states else None,
-               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, gwild, glost, out_x, out_P, out_nis, emit, lost)
+               st_cov if has_states else None, gx, gP, gts_int, ginit, gfloor_set, gfloor, gwild, glost, gback, out_x, out_P, out_nis, emit, lost)
         for k in range(int(lengths.max())):
             act = np.flatnonzero(lengths > k)
             if act.size <= SCALAR_TRACKS:
@@ -248,10 +250,17 @@ class TrackScanner:
                 try:
                     x1, P1 = _ukf.step(*args, nis=nis)
                 except np.linalg.LinAlgError as err:
-                    if self.give_up_above is None:
+                    if self.give_up_above is None and not self.restart:
                         bad = _ukf.first_failing(_ukf.step, len(rc), *args)
                         self._fail(batch, rc[bad if bad is not None else 0], err)
                     x1, P1 = self._apart(args, nis)
+                if self.restart:
+                    gback[gc] |= dt < 0
+                    bad = self._spoilt(x1, P1, dt < 0)
+                    if bad.any():
+                        self._check(batch, np.isin(np.arange(n * m), rc[bad & ~gback[gc]]), "filter step fails or estimate is not finite")
+                        x1[bad], P1[bad] = _ukf.init_state(is_radar[rc[bad]], z[rc[bad]], self.params[param_idx[rc[bad]]])
+                        nis[bad] = np.nan
                 if self.give_up_above is not None:
                     bad = ~(np.isfinite(x1).all(axis=1) & np.isfinite(P1).all(axis=(1, 2)))
                     if bad.any():
@@ -277,6 +286,7 @@ class TrackScanner:
             "floor": gfloor[last].copy(),
             "wild": gwild[last].copy(),
             "lost": glost[last].copy(),
+            "back": gback[last].copy(),
         }
         if self.truth:
             return self._summed(batch, starts, emit, lost, out_x, param_idx)
@@ -292,6 +302,17 @@ class TrackScanner:
         size = np.maximum(np.abs(x).max(axis=-1), np.abs(P).reshape(*x.shape[:-1], 25).max(axis=-1))
         return size > self.give_up_above
 
+    @staticmethod
+    def _spoilt(x, P, back):
+        """Which states cannot be gone on from: not finite, or without a Cholesky factor after a step back."""
+        bad = ~(np.isfinite(x).all(axis=1) & np.isfinite(P).all(axis=(1, 2)))
+        for i in np.flatnonzero(back & ~bad):
+            try:
+                np.linalg.cholesky(P[i])
+            except np.linalg.LinAlgError:
+                bad[i] = True
+        return bad
+
     def _give_up(self, batch, rows, wild, err=None):
         """Fail unless all tracks of ``rows`` may go on without estimates."""
         if self.give_up_above > 0 and not np.all(wild):
@@ -311,12 +332,12 @@ class TrackScanner:
     def _finish_scalar(self, batch, ctx, g, r0, r1):
         """Run rows r0..r1-1 of group ``g`` one by one with the scalar step."""
         (kind, dup, resume, ts_int, is_radar, z, param_idx, st_x, st_cov,
-         gx, gP, gts_int, ginit, gfloor_set, gfloor, gwild, glost, out_x, out_P, out_nis, emit, lost) = ctx
+         gx, gP, gts_int, ginit, gfloor_set, gfloor, gwild, glost, gback, out_x, out_P, out_nis, emit, lost) = ctx
         params = self.params_list
         x, P = gx[g].tolist(), gP[g].reshape(-1).tolist()
         prev, init = int(gts_int[g]), bool(ginit[g])
         floor_set, floor = bool(gfloor_set[g]), int(gfloor[g])
-        wild, gone = bool(gwild[g]), bool(glost[g])
+        wild, gone, gone_back = bool(gwild[g]), bool(glost[g]), bool(gback[g])
         rows, xs, Ps, nis = [], [], [], []
         for r in range(r0, r1):
             if kind[r] == 0:
@@ -339,9 +360,16 @@ class TrackScanner:
                     x, P = _ukf.step_one(x, P, dt, bool(is_radar[r]), z[r].tolist(), params[param_idx[r]], nis)
                     failure = None
                 except STEP_ERRORS as err:
-                    if self.give_up_above is None:
+                    if self.give_up_above is None and not (self.restart and (gone_back or dt < 0)):
                         self._fail(batch, r, err)
                     failure = err
+                if self.restart:
+                    gone_back = gone_back or dt < 0
+                    state = np.array([x]), np.array(P).reshape(1, 5, 5)
+                    if gone_back and (failure or self._spoilt(*state, np.array([dt < 0]))[0]):
+                        x0, P0 = _ukf.init_state(is_radar[r : r + 1], z[r : r + 1], self.params[param_idx[r : r + 1]])
+                        x, P = x0[0].tolist(), P0[0].reshape(-1).tolist()
+                        nis[len(rows) :] = [np.nan]
                 if self.give_up_above is not None and (failure or not (np.isfinite(x).all() and np.isfinite(P).all())):
                     self._give_up(batch, r, wild, failure)
                     del nis[len(rows) :]
@@ -360,7 +388,7 @@ class TrackScanner:
             emit[rows] = True
         gx[g], gP[g], gts_int[g], ginit[g] = x, np.array(P).reshape(5, 5), prev, init
         gfloor_set[g], gfloor[g] = floor_set, floor
-        gwild[g], glost[g] = wild, gone
+        gwild[g], glost[g], gback[g] = wild, gone, gone_back
 
     def _summed(self, batch, starts, emit, lost, out_x, param_idx) -> pa.RecordBatch:
         """One row for each track and profile of the batch: readings with a true position, summed squared distance, failure."""

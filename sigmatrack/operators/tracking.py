@@ -88,6 +88,7 @@ def track(
     last_only: bool = False,
     give_up_above: float | None = None,
     truth: tuple | None = None,
+    restart: bool = False,
 ) -> DataFrame:
     """Fuse each track's readings with the unscented filter: one estimate per reading.
 
@@ -124,6 +125,8 @@ def track(
       not finite, fails the job. With ``give_up_above`` it has null estimates
       from that reading on instead, if one of its values was above this
       bound before; 0 allows it for every track.
+    * With ``restart`` a track that a step back in time has spoilt starts
+      anew from the reading at hand, as in ``track_stream``.
     * ``truth`` names two columns with the true position. The result is then not
       the estimates but what they miss by: parts of each track with ``n``
       readings that have a finite true position, ``squares``, their summed squared distance from it,
@@ -197,7 +200,7 @@ def track(
 
     def scan_partition(batches):
         scanner = TrackScanner(group, order_by, params, resume_col, dedupe, arrow_fields, copies, last_only, made,
-                               give_up_above, truth)
+                               give_up_above, truth, restart)
         held = None  # with last_only, a row that the next batch may replace
         for batch in batches:
             out = scanner.process(batch)
