@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sigmatrack.llm.common import text_rows
 from sigmatrack.llm.language_model import token_hashes
-from sigmatrack.llm.page_blocks import Block, PageMaker, blocks
+from sigmatrack.llm.page_blocks import Block, Element, PageMaker, blocks
 
 _PATH, _WORDS, _LENGTHS, _HIDDEN = 256, 48, 6, 20
 _INPUTS = _PATH + _WORDS + _LENGTHS
@@ -28,14 +28,26 @@ TRAINING_PAGES, PASSES, CELLS = 1800, 12, 40_000
 
 
 @functools.lru_cache(maxsize=50_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    x = np.zeros(_PATH, np.float32)
-    for name in path:
+def _names_vector(names: tuple[str, ...]) -> np.ndarray:
+    x = np.zeros(_PATH, np.int16)
+    for name in names:
         h = zlib.crc32(name.encode())
         x[h % _PATH] += 1 if h & 1 << 20 else -1
-    h = zlib.crc32(f"last {next((n for n in reversed(path) if n[0] != '.'), '')}".encode())
-    x[h % _PATH] += 1
-    return np.clip(x, -2, 2)
+    return x
+
+
+def _path_vector(inside: Element | None) -> tuple[np.ndarray, int]:
+    """(hashed names of all elements around a block, how many names), from the nearest element that has been added up."""
+    todo = []
+    while inside and inside.cached is None:
+        todo.append(inside)
+        inside = inside.parent
+    x, n, last = inside.cached if inside else (np.zeros(_PATH, np.int16), 0, "")
+    for e in reversed(todo):
+        if e.names:
+            x, n, last = x + _names_vector(e.names), n + len(e.names), e.names[0]
+        e.cached = x, n, last
+    return np.clip(x + _names_vector((f"last {last}",)), -2, 2), n
 
 
 def vectors(found: list[Block]) -> np.ndarray:
@@ -43,7 +55,9 @@ def vectors(found: list[Block]) -> np.ndarray:
     x = np.zeros((len(found), _INPUTS), np.float32)
     if not found:
         return x
-    x[:, :_PATH] = [_path_vector(b.path) for b in found]
+    depths = np.zeros(len(found))
+    for i, b in enumerate(found):
+        x[i, :_PATH], depths[i] = _path_vector(b.inside)
     hashes, sizes = token_hashes([b.text.encode("utf-8", "replace") for b in found])
     at = np.repeat(np.arange(len(found)), sizes) * _WORDS + (hashes >> np.uint64(8)).astype(np.int64) % _WORDS
     sign = 1.0 - 2.0 * (hashes >> np.uint64(60) & np.uint64(1))
@@ -53,7 +67,7 @@ def vectors(found: list[Block]) -> np.ndarray:
     chars = np.array([len(b.text) for b in found])
     ends = [b.text[-1] in ".!?…" for b in found]
     x[:, _PATH + _WORDS :] = np.stack(
-        [np.log1p(chars) / 5, np.log(sizes) / 4, [b.linked for b in found], ends, [len(b.path) / 10 for b in found], np.ones(len(found))], axis=1
+        [np.log1p(chars) / 5, np.log(sizes) / 4, [b.linked for b in found], ends, depths / 10, np.ones(len(found))], axis=1
     )
     return x
 

@@ -1,23 +1,24 @@
 """Web pages as sequences of text blocks, and made-up pages whose blocks have known roles.
 
-A block is the text between two borders of block elements. It keeps the elements
+A block is the text between two borders of block elements. It knows the elements
 around it, with the words of their class, id and role, and how much of it is links.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    # These may be closed in the start tag or never; then only the tag is left out.
-    r"|<(select|button|svg|iframe|object|canvas|audio|video|annotation|annotation-xml)(?=[\s/>])[^>]*+>(?:(?<=/>)|.*?</\2\s*+>|)"
-    r"|<(/?)([a-z][^\s/>]*+)([^>\"']*+(?:\"[^\"]*+\"[^>\"']*+|'[^']*+'[^>\"']*+)*+)>"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<skipped>script|style|noscript|template|title|textarea)(?=[\s/>])[^>]*+>.*?(?:</(?P=skipped)\s*+>|(?P<open_element>\Z))"
+    r"|<(?P<control>select|button|svg|iframe|object|canvas|audio|video|annotation|annotation-xml)(?=[\s/>])[^>]*+>"
+    r"|<(?P<ending>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>[^>\"']*+(?:\"[^\"]*+\"[^>\"']*+|'[^']*+'[^>\"']*+)*+)>"
     r"|<[!?/a-z][^>]*+>",
     re.S | re.I,
 )
@@ -39,40 +40,93 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-_HOLDERS = {"table", "td", "th", "body", "html"}
+_OTHERS = ({"p"}, {"table", "td", "th", "body", "html"})
+
+
+@functools.lru_cache(maxsize=4096)
+def _marks(tag: str) -> tuple[int, int]:
+    """Bits of the kinds in ``_ENDS`` (others last) that an open element of this name is ended by, and that look past it."""
+    kinds = [*_ENDS.values(), _OTHERS]
+    return sum(1 << i for i, (ends, _) in enumerate(kinds) if tag in ends), sum(1 << i for i, (_, within) in enumerate(kinds) if tag not in within)
+
+
+_BIT = {tag: 1 << i for i, tag in enumerate(_ENDS)}
+
+
+class Element:
+    """An open element, which blocks and the elements inside share. ``names`` are its tag and the words of its class, id and role."""
+
+    __slots__ = ("parent", "tag", "names", "within_reach", "cached")
+
+    def __init__(self, parent: Element | None, tag: str, names: tuple[str, ...]):
+        ended, passed = _marks(tag)
+        self.parent, self.tag, self.names, self.cached = parent, tag, names, None
+        self.within_reach = ended | (parent.within_reach & passed if parent else 0)
+
+    def path(self) -> list[Element]:
+        """From the page down to this element."""
+        out, at = [], self
+        while at:
+            out.append(at)
+            at = at.parent
+        return out[::-1]
 
 
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]  # elements from the page down, each followed by its names
+    inside: Element | None
     linked: float  # share of the characters inside links
 
 
 def blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order. Scripts, styles, form controls and comments are left out."""
+    """Text blocks of a page in order. Scripts, styles, form controls and comments are left out.
+
+    The time taken grows with the length of the page, however deep its elements are nested.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []  # open block elements
+    top: Element | None = None
+    opened: Counter[str] = Counter()  # open elements by tag
     parts: list[str] = []
     links = linked = 0
+    never_closed: set[str] = set()  # controls without an end tag in the rest of the page
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, tuple(n for _, names in stack for n in names), min(1.0, linked / len(text))))
+            found.append(Block(text, top, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
-    at = 0
-    for m in _TOKEN.finditer(page):
+    def leave(tags: set[str]) -> None:
+        """End the innermost open element with one of these tags, and all inside it."""
+        nonlocal top
+        last = ""
+        while last not in tags:
+            last, top = top.tag, top.parent
+            opened[last] -= 1
+
+    at, end = 0, page.rfind(">") + 1  # no tag begins after the last ">"
+    cut = False
+    while m := _TOKEN.search(page, at, end):
         if m.start() > at:
             parts.append(html.unescape(page[at : m.start()]))
             linked += links * len(parts[-1])
         at = m.end()
-        if not m[4]:
+        cut = m["open_comment"] is not None or m["open_element"] is not None
+        if m["control"]:
+            # These may be closed in the start tag or never; then only the tag is left out.
+            tag = m["control"].lower()
+            if tag not in never_closed and page[at - 2] != "/":
+                closing = re.compile(rf"</{tag}\s*+>", re.I).search(page, at)
+                if closing:
+                    at = closing.end()
+                else:
+                    never_closed.add(tag)
+        if not m["tag"]:
             continue
-        tag, ending = m[4].lower(), bool(m[3])
+        tag, ending = m["tag"].lower(), bool(m["ending"])
         if tag == "br":
             parts.append(" ")
         elif tag in _INLINE:
@@ -81,22 +135,19 @@ def blocks(page: str) -> list[Block]:
         else:
             close()
             if ending:
-                if any(tag == t for t, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                if opened[tag]:
+                    leave({tag})
                 continue
-            ends, within = _ENDS.get(tag, ({"p"}, _HOLDERS))
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
-                    del stack[i:]
-                    break
-                if stack[i][0] in within:
-                    break
+            if top and top.within_reach & _BIT.get(tag, 1 << len(_ENDS)):
+                leave(_ENDS.get(tag, _OTHERS)[0])
             if tag not in _EMPTY:
-                names = [w.lower() for v in _NAMES.findall(m[5]) for w in _PART.findall("".join(v))] if "=" in m[5] else []
-                stack.append((tag, (tag, *(f".{n}" for n in names))))
-    if at < len(page):
-        parts.append(html.unescape(page[at:]))
+                rest = m["rest"]
+                names = [w.lower() for v in _NAMES.findall(rest) for w in _PART.findall("".join(v))] if "=" in rest else []
+                top = Element(top, tag, (tag, *(f".{n}" for n in names)))
+                opened[tag] += 1
+    if at < len(page) and not cut:
+        parts.append(html.unescape(page[at:].split("<!--")[0]))
+        linked += links * len(parts[-1])
     close()
     return found
 
@@ -137,7 +188,7 @@ class PageMaker:
         words = [self.words[i] for i in self.rng.integers(0, len(self.words), n)]
         odd = self.rng.random()
         if odd < 0.03:  # texts that say one word again and again, or shout
-            words = words[:1] * n
+            words = words[:1] * n * int(self.rng.choice([1, 20]))
         elif odd < 0.06:
             words = [f"{w.upper()}!!" for w in words]
         return " ".join(words)[:1].upper() + " ".join(words)[1:] + str(self.rng.choice([".", ".", ".", "", "?"]))
@@ -188,7 +239,7 @@ class PageMaker:
                 parts.append(f"<table><tr><td>{self._prose(1, 4)}</td><td>{self._prose(1, 4)}</td></tr></table>")
             elif len(parts) > 1:
                 parts.append(f"<x-out>{self._around(self._one('advert share sidebar notice form'))}</x-out>")
-        if self.rng.random() < 0.1:
+        if self.rng.random() < 0.3:
             parts.append(f"<x-out>{self._around('comments')}</x-out>")
         return f"<x-in>{start}{''.join(parts)}</{tag}></x-in>"
 
@@ -204,6 +255,12 @@ class PageMaker:
         for _ in range(self.rng.integers(0, 3)):
             body = f'<div class="{self._one(_WRAPPERS)}">{body}</div>'
         found = blocks(f"<html><body>{body}</body></html>")
-        marks = [max([0, *(i for i, n in enumerate(b.path) if n == "x-in")]) > max([0, *(i for i, n in enumerate(b.path) if n == "x-out")]) for b in found]
-        plain = [Block(b.text, tuple(n for n in b.path if n not in ("x-in", "x-out")), b.linked) for b in found]
-        return plain, np.array(marks, np.float32)
+        marks = []
+        for b in found:
+            inside = [e.tag for e in (b.inside.path() if b.inside else []) if e.tag in ("x-in", "x-out")]
+            marks.append(inside[-1:] == ["x-in"])
+        for b in found:
+            for e in b.inside.path() if b.inside else []:
+                if e.tag in ("x-in", "x-out"):
+                    e.names = ()  # pages outside this class have no such elements
+        return found, np.array(marks, np.float32)

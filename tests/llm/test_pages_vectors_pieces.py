@@ -1,6 +1,7 @@
 """Web pages, embeddings, sampled segmentations and the pipeline, on small made-up rows."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigmatrack.llm.embedding_links import near_vectors
-from sigmatrack.llm.main_text import main_text, trained, vectors
+from sigmatrack.llm.main_text import extract, main_text, trained, vectors
 from sigmatrack.llm.page_blocks import PageMaker, blocks
 from sigmatrack.llm.segmentations import Lattices, decoded, load_model, model_path, sample, segmentations
 
@@ -42,6 +43,38 @@ def test_text_after_skipped_elements_stays(page, texts):
     assert [b.text for b in blocks(page)] == texts
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [
+        '<section class="comments"><h3>Comments</h3>{}</section>',
+        '<div id="comments"><h3>2 replies</h3>{}</div>',
+        '<ol class="comment-list"><li>{}</li></ol>',
+        '<div class="discussion">{}</div>',
+        '<section class="reader-comments">{}</section>',
+        '<aside class="replies">{}</aside>',
+    ],
+)
+@pytest.mark.parametrize("article", ["<article>{}</article>", '<main><div class="post">{}</div></main>'])
+def test_comments_inside_articles_go(article, comments):
+    """The comments are made up."""
+    said = ["I saw this too, great read.", "Not sure that is right. The bridge was open."]
+    inner = "".join(f'<div class="comment"><b>Ann</b><p>{text}</p></div>' for text in said)
+    prose = "The river rose two metres in one night and the bridge was closed. People waited on the bank until morning."
+    story = f"<h1>River rises</h1><p>{prose}</p><h2>After</h2><ul><li>One thing</li><li>Another</li></ul><p>{prose}</p>"
+    page = f"<html><body><nav><a href=/>Home</a></nav>{article.format(story + comments.format(inner))}<footer>Copyright</footer></body></html>"
+    assert extract([page], trained()) == ["\n".join(["River rises", prose, "After", "One thing", "Another", prose])]
+
+
+@pytest.mark.parametrize("unit", ["<div>x", "<button>x", "<a", "<table><p><td><div>x", "<ul><li>x<div>", "x</b></p></div>", "<!-- x", "<p title='"])
+def test_time_grows_with_the_page(unit):
+    def took(n):
+        start = time.process_time()
+        vectors(blocks(unit * n))
+        return time.process_time() - start
+
+    assert min(took(16_000) for _ in range(2)) < 4 * min(took(8_000) for _ in range(3)) + 0.2
+
+
 def test_labeller_on_pages_that_it_has_not_seen():
     maker = PageMaker(seed=99)
     pages = [maker.page() for _ in range(150)]
