@@ -169,15 +169,15 @@ def file_print() -> list:
     return [F.count("*").alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")]
 
 
-def duplicate_recordings_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Log files uploaded more than once: same line count and equal text at every line.
+def duplicate_recordings(logs: DataFrame) -> DataFrame:
+    """(path, group_path, lines) of log files that occur more than once: same line count and equal text at every line.
 
     Each file is reduced to a fingerprint: its line count and two sums of hashes
     over (line_no, value). Only the lines of files that share one are read again
     and compared, each file with the first path of its group, so different text
     is never taken for a copy.
     """
-    logs = load(spark, tables, "sensor_logs").select("path", "line_no", "value")
+    logs = logs.select("path", "line_no", "value")
     prints = logs.groupBy("path").agg(*file_print())
     groups = prints.groupBy("lines", "h1", "h2").agg(F.min("path").alias("group_path"), F.count("*").alias("files"))
     alike = prints.join(groups.where("files > 1"), ["lines", "h1", "h2"]).select("path", "group_path", "lines")
@@ -187,3 +187,8 @@ def duplicate_recordings_job(spark: SparkSession, tables: str) -> DataFrame:
     same = same.groupBy("path", "group_path", "lines").agg(F.count("*").alias("same")).where("same = lines")
     both = F.explode(F.array("path", "group_path")).alias("path")
     return same.select(both, "group_path", "lines").distinct()
+
+
+def duplicate_recordings_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Log files uploaded more than once, each with the smallest path of its copies."""
+    return duplicate_recordings(load(spark, tables, "sensor_logs"))
