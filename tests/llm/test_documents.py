@@ -158,10 +158,12 @@ def test_licences_are_stated_or_inherited(spark):
     mit = "Released under the MIT License."
     rows = [
         ("a/LICENSE", mit), ("a/b/code.py", prose(20)), ("a/b/own.py", f"Licensed under CC BY 4.0.\n{prose(20)}"),
-        ("c/code.py", prose(9)), ("c/null.py", None), (None, mit), ("a/b/code.py", prose(20)), ("ab/code.py", ""),
+        ("c/code.py", prose(9)), ("c/null.py", None), (None, mit), ("a/b/code.py", prose(20)), ("ab/code.py", ""), (None, mit),
     ]
+    rows += [(f"a/d/{i}.py", prose(3)) for i in range(200)]  # one directory with most of the files
     got = licences(spark.createDataFrame(rows, "path string, text string")).collect()
     want = {"a/LICENSE": "MIT", "a/b/code.py": "MIT", "a/b/own.py": "CC-BY-4.0", "c/code.py": None, "c/null.py": None, None: "MIT", "ab/code.py": None}
+    want |= {f"a/d/{i}.py": "MIT" for i in range(200)}
     assert len(got) == len(rows) and all(r.licence == want[r.path] for r in got)
 
 
