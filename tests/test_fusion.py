@@ -13,6 +13,14 @@ from sigmatrack.sources.logs import log_lines
 SMALL = tables("sf0.001")
 
 
+def cut_short(spark):
+    """Two made-up recordings, the first of which ends within a timestamp, 46 years before the line above it."""
+    line = lambda i: f"R\t44.1\t-1.01{i}\t0.85\t{1_772_474_000_000_000 + i * 50_000}\t23\t-37\t1\t0"
+    rows = [(path, i, line(i)) for path in ("/a.tsv", "/b.tsv") for i in range(1, 9)]
+    rows[7] = ("/a.tsv", 8, line(8)[:27])
+    return spark.createDataFrame(rows, "path string, line_no bigint, value string")
+
+
 def _check_against_brute_force(valid_rows, report_rows, key_of, order_of, report_key):
     by_track = {}
     for r in valid_rows:
@@ -66,3 +74,11 @@ def test_log_replay_matches_brute_filter(spark, scratch_dir):
     )
     quarantined = spark.read.parquet(f"{scratch_dir}/q")
     assert quarantined.count() + len(report) == logs.count()
+
+
+def test_a_log_cut_short_within_a_timestamp_does_not_stop_the_replay(spark, scratch_dir):
+    report = fusion.log_replay_fusion(spark, cut_short(spark), f"{scratch_dir}/r", f"{scratch_dir}/q").collect()
+    got = {(r.path, r.line_no): r for r in report}
+    assert len(report) == len(got) == 16
+    last = got["/a.tsv", 8]
+    assert last.px == last.p1 and last.py == last.p2 and last.vel == 0.85 and last.px_gt is None
