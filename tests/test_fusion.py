@@ -82,3 +82,9 @@ def test_a_log_cut_short_within_a_timestamp_does_not_stop_the_replay(spark, scra
     assert len(report) == len(got) == 16
     last = got["/a.tsv", 8]
     assert last.px == last.p1 and last.py == last.p2 and last.vel == 0.85 and last.px_gt is None
+
+
+def test_a_log_cut_short_within_a_timestamp_is_scored(spark, scratch_dir):
+    cut_short(spark).coalesce(1).write.parquet(f"{scratch_dir}/sensor_logs.parquet")
+    got = {r.path: r.n for r in fusion.log_replay_accuracy_job(spark, scratch_dir).collect()}
+    assert got == {"/a.tsv": 7, "/b.tsv": 8}
