@@ -9,6 +9,7 @@ from sigmatrack.operators.validate import validate_measurements
 from sigmatrack.plans import fusion
 from sigmatrack.sources.kafka import kafka_lines
 from sigmatrack.sources.logs import log_lines
+from sigmatrack.streaming import jobs
 
 SMALL = tables("sf0.001")
 
@@ -88,3 +89,9 @@ def test_a_log_cut_short_within_a_timestamp_is_scored(spark, scratch_dir):
     cut_short(spark).coalesce(1).write.parquet(f"{scratch_dir}/sensor_logs.parquet")
     got = {r.path: r.n for r in fusion.log_replay_accuracy_job(spark, scratch_dir).collect()}
     assert got == {"/a.tsv": 7, "/b.tsv": 8}
+
+
+def test_a_log_cut_short_within_a_timestamp_does_not_stop_the_stream(spark, scratch_dir):
+    cut_short(spark).coalesce(1).write.parquet(f"{scratch_dir}/sensor_logs.parquet")
+    got, want = (sorted(map(tuple, job(spark, scratch_dir).collect())) for job in (jobs.log_replay_fusion_stream_job, fusion.log_replay_fusion_job))
+    assert len(got) == 16 and repr(got) == repr(want)
