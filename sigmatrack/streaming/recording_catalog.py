@@ -91,7 +91,9 @@ def catalog_report(spark: SparkSession, catalog: str) -> DataFrame:
 def recording_catalog_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue after all recordings of the table have arrived."""
     catalog = run_dir(spark, "recording_catalog")
-    await_all([start_recording_catalog(load_stream(spark, tables, "sensor_logs", maxFilesPerTrigger=1), catalog)])
+    # A recording may lie in several files of the table, and has to arrive whole.
+    logs = load_stream(spark, tables, "sensor_logs", maxFilesPerTrigger=2**31 - 1)
+    await_all([start_recording_catalog(logs, catalog)])
     return read_catalog(spark, catalog)
 
 

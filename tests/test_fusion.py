@@ -9,7 +9,7 @@ from sigmatrack.operators.validate import validate_measurements
 from sigmatrack.plans import fusion
 from sigmatrack.sources.kafka import kafka_lines
 from sigmatrack.sources.logs import log_lines
-from sigmatrack.streaming import jobs
+from sigmatrack.streaming import jobs, recording_catalog
 
 SMALL = tables("sf0.001")
 
@@ -91,6 +91,12 @@ def test_a_log_cut_short_within_a_timestamp_is_scored(spark, scratch_dir):
     assert got == {"/a.tsv": 7, "/b.tsv": 8}
 
 
+def test_a_log_cut_short_within_a_timestamp_is_catalogued(spark, scratch_dir):
+    cut_short(spark).repartition(3).write.parquet(f"{scratch_dir}/sensor_logs.parquet")
+    got = {r.path: (r.n_radar, r.n_truth, r.first_ts_us) for r in recording_catalog.recording_catalog_stream_job(spark, scratch_dir).collect()}
+    assert got == {"/a.tsv": (8, 7, 17_724_740), "/b.tsv": (8, 8, 1_772_474_000_050_000)}
+
+
 def test_a_log_cut_short_within_a_timestamp_does_not_stop_the_stream(spark, scratch_dir):
     cut_short(spark).coalesce(1).write.parquet(f"{scratch_dir}/sensor_logs.parquet")
     got, want = (sorted(map(tuple, job(spark, scratch_dir).collect())) for job in (jobs.log_replay_fusion_stream_job, fusion.log_replay_fusion_job))
