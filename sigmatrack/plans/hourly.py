@@ -3,7 +3,8 @@
 Each run reads one hour of messages and the state table that the run before it
 left, and writes the next state table, its part of the report and its invalid
 messages. A run that fails midway leaves the table as it was; a finished run
-that is repeated changes nothing.
+that is repeated changes nothing. Delayed messages can spoil a track's state; it then
+starts anew, as in the replay of the whole topic.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def run_hour(messages: DataFrame, hour: int, table: str) -> None:
     order = ("offset", "partition")
     est = TR.track(
         valid.select("track_key", *order, *TRACK_INPUT), "track_key", order,
-        initial_states=None if saved is None else saved.select("track_key", *STATE),
+        initial_states=None if saved is None else saved.select("track_key", *STATE), restart=True,
     )
     est.write.parquet(f"{folder}/estimates")
     est = spark.read.parquet(f"{folder}/estimates")

@@ -1,5 +1,7 @@
 """State tables that runs resume from, hourly runs of the topic, and what the replays quarantine."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from folders import tables
@@ -91,3 +93,14 @@ def test_log_files_as_a_stream(spark, scratch_dir, tmp_path):
     key = lambda rows: sorted(map(tuple, rows))
     assert key(spark.read.parquet(f"{scratch_dir}/o").collect()) == key(read_sensor_log(spark, str(tmp_path)).collect())
     assert spark.read.parquet(f"{scratch_dir}/o").count() == 4
+
+
+def test_a_message_from_long_ago_does_not_stop_the_hourly_runs(spark, scratch_dir):
+    # Made-up messages of two hours: the first of the second hour carries a sensor time decades back.
+    start = 1_772_474_000_000_000
+    times = [start, start + 50_000, start + 100_000, 17_724_740, 17_774_740]
+    rows = [(b"k", f"R\t44.1\t-1.01{i}\t0.85\t{t}".encode(), "sensor-data", 0, i, 3600 * (i // 3), 0) for i, t in enumerate(times)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp bigint, timestampType int")
+    (got,) = hourly.run_hours(messages.withColumn("timestamp", F.timestamp_seconds("timestamp")), f"{scratch_dir}/hourly").collect()
+    assert (got["readings"], got["runs"], got["timestamp_us"]) == (5, 2, times[-1])
+    assert abs(got["x"][0] - 44.1 * math.cos(1.014)) < 1
