@@ -25,6 +25,8 @@ LIDAR_BOUND, RADAR_BOUND = 9.21034, 11.34487
 #: Cells are 2^level metres wide. At the last level, one cell holds everything.
 LEVELS = range(3, 22)
 SLOT_US = 1_000_000
+#: Rows whose sigma points are in a task's memory together, some 40 KB each.
+AT_ONCE = 500
 
 
 def _reach(x: np.ndarray, P: np.ndarray, lo: np.ndarray, hi: np.ndarray, params: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +67,13 @@ def _each(fn, *arrays):
         return np.array(good, int), fn(*(a[good] for a in arrays)) if good else None
 
 
+def _pieces(batches):
+    """The rows of ``batches``, at most ``AT_ONCE`` together."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, AT_ONCE):
+            yield batch.slice(start, AT_ONCE)
+
+
 def _searched(ends: DataFrame, within_us: int, params: np.ndarray) -> DataFrame:
     """(a, slot, sensor_type, level, cx, cy): the cells in which a follower of each track may begin."""
     slots = np.arange(within_us // SLOT_US + 2)
@@ -91,15 +100,14 @@ def _searched(ends: DataFrame, within_us: int, params: np.ndarray) -> DataFrame:
         return [np.concatenate(c) for c in zip(*out)]
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                x, P = _list_to_matrix(batch.column("x"), 5), _list_to_matrix(batch.column("cov"), 25).reshape(-1, 5, 5)
-                good, found = _each(cells, x, P, batch.column("last_us").to_numpy())
-                if found:
-                    rows, *rest = found
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("a").take(pa.array(good[rows])), *map(pa.array, rest)], names=["a", "slot", "sensor_type", "level", "cx", "cy"]
-                    )
+        for batch in _pieces(batches):
+            x, P = _list_to_matrix(batch.column("x"), 5), _list_to_matrix(batch.column("cov"), 25).reshape(-1, 5, 5)
+            good, found = _each(cells, x, P, batch.column("last_us").to_numpy())
+            if found:
+                rows, *rest = found
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("a").take(pa.array(good[rows])), *map(pa.array, rest)], names=["a", "slot", "sensor_type", "level", "cx", "cy"]
+                )
 
     chosen = ends.select("a", "last_us", "x", "cov")
     return chosen.mapInArrow(run, "a bigint, slot bigint, sensor_type string, level bigint, cx double, cy double")
@@ -114,15 +122,14 @@ def _misfits(pairs: DataFrame, params: np.ndarray) -> DataFrame:
         return nis / np.where(radar, RADAR_BOUND, LIDAR_BOUND)
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                x, P = _list_to_matrix(batch.column("x"), 5), _list_to_matrix(batch.column("cov"), 25).reshape(-1, 5, 5)
-                dt = (batch.column("first_us").to_numpy() - batch.column("last_us").to_numpy()) / 1e6
-                radar = batch.column("sensor_type").to_numpy(zero_copy_only=False) == "R"
-                good, misfit = _each(far, x, P, dt, radar, _list_to_matrix(batch.column("raw_measurements"), 3))
-                if misfit is not None:
-                    own = [batch.column(c).take(pa.array(good)) for c in "ab"]
-                    yield pa.RecordBatch.from_arrays([*own, pa.array(misfit)], names=["a", "b", "misfit"])
+        for batch in _pieces(batches):
+            x, P = _list_to_matrix(batch.column("x"), 5), _list_to_matrix(batch.column("cov"), 25).reshape(-1, 5, 5)
+            dt = (batch.column("first_us").to_numpy() - batch.column("last_us").to_numpy()) / 1e6
+            radar = batch.column("sensor_type").to_numpy(zero_copy_only=False) == "R"
+            good, misfit = _each(far, x, P, dt, radar, _list_to_matrix(batch.column("raw_measurements"), 3))
+            if misfit is not None:
+                own = [batch.column(c).take(pa.array(good)) for c in "ab"]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(misfit)], names=["a", "b", "misfit"])
 
     return pairs.mapInArrow(run, "a bigint, b bigint, misfit double")
 

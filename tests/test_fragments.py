@@ -1,10 +1,15 @@
 """Broken tracks joined again, against all pairs and the plain filter."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute_filter import run_track
 
 from folders import tables
+from sigmatrack.config import FilterConfig
+from sigmatrack.operators import fragments
 from sigmatrack.operators.fragments import best_matches, join_fragments
 
 SCHEMA = "track_id bigint, part bigint, seq bigint, sensor_type string, timestamp_us bigint, raw_measurements array<double>"
@@ -86,3 +91,34 @@ def test_smallest_misfit_first(spark):
     links = [(1, 5, 0.3), (1, 6, 0.2), (2, 6, 0.1), (2, 5, 0.4), (3, 7, 0.5), (4, 7, 0.5), (4, 8, 0.5), (3, 8, 0.9)]
     got = best_matches(spark.createDataFrame(links, "a bigint, b bigint, misfit double")).collect()
     assert sorted(map(tuple, got)) == [(1, 5, 0.3), (2, 6, 0.1), (3, 7, 0.5), (4, 8, 0.5)]
+
+
+class OneBatch:
+    """Stands for a table whose rows reach a task in one Arrow batch."""
+
+    def __init__(self, batch):
+        self.batch = batch
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return list(run([self.batch]))
+
+
+def test_memory_of_the_search_does_not_follow_the_batch():
+    params = np.array([FilterConfig().as_vector()])
+    cov = np.eye(5).reshape(-1).tolist()
+
+    def searched(n):
+        rows = {"a": range(n), "last_us": [i * 1000 for i in range(n)], "x": [[i % 90, 1.0, 2.0, 0.1, 0.01] for i in range(n)], "cov": [cov] * n}
+        table = OneBatch(pa.RecordBatch.from_pydict({k: list(v) for k, v in rows.items()}))
+        tracemalloc.start()
+        try:
+            return fragments._searched(table, 5_000_000, params), tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    found, most = searched(4000)
+    assert most < 150
+    assert {a for batch in found for a in batch.column("a").to_pylist()} == set(range(4000))
