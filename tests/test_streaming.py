@@ -11,6 +11,7 @@ from sigmatrack.operators import tracking as TR
 from sigmatrack.plans import fusion
 from sigmatrack.sources.kafka import KAFKA_SCHEMA
 from sigmatrack.sources.logs import read_sensor_log
+from sigmatrack.sources.tables import load_stream
 from sigmatrack.streaming import jobs as S
 from sigmatrack.streaming import log_job
 
@@ -138,3 +139,11 @@ def test_log_folder_job_takes_each_new_file_once(spark, scratch_dir):
     _assert_same(_rows(got, ("path", "line_no")), _rows(want, ("path", "line_no")), want.columns)
     bad = spark.read.parquet(out["quarantine"]).collect()
     assert [(os.path.basename(r["path"]), r["line_no"], r["value"], r["error"]) for r in bad] == [("b.tsv", 1, "header", "unknown_sensor")]
+
+
+def test_small_files_of_a_table_come_in_together(spark, scratch_dir):
+    spark.range(40).repartition(4).write.parquet(f"{scratch_dir}/numbers.parquet")
+    stream = load_stream(spark, scratch_dir, "numbers").writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/ck")
+    query = stream.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [40]
