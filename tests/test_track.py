@@ -1,6 +1,7 @@
 """The tracker against the brute-force filter, hand-derived cases and its own invariants."""
 
 import math
+import sys
 
 import numpy as np
 import pytest
@@ -307,3 +308,25 @@ def test_scalar_step_is_bit_identical_to_vector_step():
         xv, Pv = _ukf.step(xs, Ps, np.array([dt, dt]), np.array([radar, not radar]), np.stack([z, z]), np.stack([p, p]))
         x1, P1 = _ukf.step_one(x.tolist(), P.reshape(-1).tolist(), dt, radar, z.tolist(), p.tolist())
         assert np.array_equal(xv[0], np.array(x1)) and np.array_equal(Pv[0].reshape(-1), np.array(P1))
+
+
+@pytest.mark.parametrize("radar", [False, True])
+def test_step_of_a_single_track_takes_few_lines(radar):
+    # A long track is a chain of such steps in one task, so what a step costs bounds the whole job.
+    args = ([3.0, 4.0, 5.0, 0.3, 0.2], np.eye(5).reshape(-1).tolist(), 0.05, radar, [3.1, 0.9, 4.0], FilterConfig().as_vector())
+    _ukf.step_one(*args)
+    ran = []
+
+    def trace(frame, event, arg):
+        if frame.f_globals["__name__"] != _ukf.__name__:
+            return None
+        ran.append(event)
+        return trace
+
+    before = sys.gettrace()
+    sys.settrace(trace)
+    try:
+        _ukf.step_one(*args)
+    finally:
+        sys.settrace(before)
+    assert ran.count("line") < 100
