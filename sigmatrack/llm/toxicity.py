@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigmatrack.llm.common import text_rows, written
+from sigmatrack.llm.common import release_memory, small_batches, text_rows, written
 
 _WORD = re.compile(r"[^\W_]+")
 #: Lengths of word beginnings that count as terms of their own, and words kept in a task's memory.
@@ -36,11 +36,14 @@ def _terms(word: str) -> list[str]:
 
 @dataclass
 class Neighbours:
-    """An index of labelled vectors. Equal vectors are one entry with a count for each label."""
+    """An index of labelled vectors. Equal vectors are one entry with a count for each label.
+
+    Every Python worker holds a copy, so only the terms that an entry has are stored.
+    """
 
     terms: dict[str, int]
     rarity: np.ndarray  # inverse document frequency of each term, the background last
-    weights: np.ndarray  # entries x terms, each row of length one
+    vectors: list[tuple[np.ndarray, np.ndarray]]  # (terms, weights of length one) of each entry
     toxic: np.ndarray
     total: np.ndarray
     example: np.ndarray  # the smallest key among an entry's examples
@@ -49,9 +52,28 @@ class Neighbours:
     offset: float = 0.0
 
     def __post_init__(self):
-        cuts = np.arange(0, len(self.weights), _BLOCK)
-        self.block_max = np.maximum.reduceat(self.weights, cuts, axis=0) if len(cuts) else self.weights
-        self.postings = [[(w, np.flatnonzero(w)) for w in part.T] for part in np.split(self.weights, cuts[1:])]
+        sizes = [len(at) for at, _ in self.vectors]
+        self.ends = np.cumsum([0, *sizes])
+        self.at = np.concatenate([np.empty(0, np.int32), *(at for at, _ in self.vectors)]).astype(np.int32)
+        self.weights = np.concatenate([np.empty(0), *(w for _, w in self.vectors)])
+        del self.vectors  # now in the two arrays, one entry after another
+        entry = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        blocks, terms = -(-len(sizes) // _BLOCK), len(self.rarity)
+        self.block_max = np.zeros((blocks, terms))
+        np.maximum.at(self.block_max, (entry // _BLOCK, self.at), self.weights)
+        # Postings by block, then term, then entry; those of a term in a block lie between two neighbouring cuts.
+        place = entry // _BLOCK * terms + self.at
+        order = np.argsort(place, kind="stable")
+        self.cuts = np.searchsorted(place[order], np.arange(blocks * terms + 1)).astype(np.int32)
+        self.posted, self.rows = self.weights[order], entry[order] % _BLOCK
+
+    def __len__(self) -> int:
+        return len(self.total)
+
+    def entry(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """(terms, weights) of entry ``i``."""
+        own = slice(self.ends[i], self.ends[i + 1])
+        return self.at[own], self.weights[own]
 
     def nearest(self, at: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(entries, cosines) from the nearest on, as far as k examples need; ``query`` holds the terms ``at``."""
@@ -60,10 +82,10 @@ class Neighbours:
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] < enough - 1e-12:
                 break
-            own = np.zeros(min(_BLOCK, len(self.weights) - b * _BLOCK))
-            for t, q in zip(at, query):
-                w, rows = self.postings[b][t]
-                own[rows] += q * w[rows]
+            own = np.zeros(min(_BLOCK, len(self) - b * _BLOCK))
+            first = b * len(self.rarity) + at
+            for start, end, q in zip(self.cuts[first], self.cuts[first + 1], query):
+                own[self.rows[start:end]] += q * self.posted[start:end]
             found = np.r_[found, b * _BLOCK + np.arange(len(own))]
             cosines = np.r_[cosines, own]
             best = np.lexsort((found, -cosines))
@@ -83,7 +105,7 @@ class Neighbours:
 
     def score(self, counts: dict[int, int], words: int) -> tuple[float, list[int]]:
         """(chance that the text is toxic, keys of the nearest examples) from its terms and number of words."""
-        if not len(self.weights):
+        if not len(self):
             return 0.0, []
         share, found = self.votes(*vector(counts, words, self.rarity))
         return float(_chance(self.slope * _odds(share) + self.offset)), self.example[found[:3]].tolist()
@@ -91,13 +113,13 @@ class Neighbours:
     def calibrate(self) -> None:
         """Fit the logistic curve from votes to labels, each example voted on by all the others."""
         odds, toxic, often = [], [], []
-        for i, row in enumerate(self.weights):
-            at = np.flatnonzero(row)
+        for i in range(len(self)):
+            vector = self.entry(i)
             for label, n in ((1, int(self.toxic[i])), (0, int(self.total[i] - self.toxic[i]))):
                 if n:
                     self.total[i] -= 1
                     self.toxic[i] -= label
-                    odds.append(_odds(self.votes(at, row[at])[0]))
+                    odds.append(_odds(self.votes(*vector)[0]))
                     self.total[i] += 1
                     self.toxic[i] += label
                     toxic.append(label)
@@ -192,6 +214,8 @@ def fit(
             },
             schema=pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())]),
         )
+        del seen, names
+        release_memory()
 
     counted = chosen.mapInArrow(count, "term string, clean bigint, toxic bigint").groupBy("term")
     counted = written(counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity-terms")
@@ -218,19 +242,20 @@ def fit(
                     at, weights = vector(counts, words, rarity)
                     out.append({"at": at.tolist(), "weights": weights.tolist(), "is_toxic": mark, "example": own})
                 yield pa.RecordBatch.from_pylist(out, schema=_VECTOR)
+        del read
+        release_memory()
 
     entries = (
         chosen.mapInArrow(vectors, "at array<int>, weights array<double>, is_toxic int, example bigint")
         .groupBy("at", "weights")
         .agg(F.sum("is_toxic").alias("toxic"), F.count("*").alias("total"), F.min("example").alias("example"))
         .orderBy("at", "weights")
-        .collect()
     )
-    weights = np.zeros((len(entries), len(rarity)))
-    for row, e in zip(weights, entries):
-        row[e["at"]] = e["weights"]
+    with small_batches(docs.sparkSession):
+        entries = entries.collect()
+    found = [(np.array(e["at"], np.int32), np.array(e["weights"])) for e in entries]
     counts = [np.array([e[c] for e in entries], np.int64) for c in ("toxic", "total", "example")]
-    model = Neighbours(names, rarity, weights, *counts, k)
+    model = Neighbours(names, rarity, found, *counts, k)
     if len(entries):
         model.calibrate()
     return model
@@ -267,6 +292,8 @@ def toxicity(docs: DataFrame, model: Neighbours, key: str = "doc_id", text: str
                 scores.append(known[same])
             rows = {"key": keys, "score": [s[0] for s in scores], "evidence": [s[1] for s in scores]}
             yield pa.RecordBatch.from_pydict(rows, schema=_SCORE)
+        del read, known
+        release_memory()
 
     scored = docs.select(F.col(key).cast("bigint"), text).mapInArrow(run, "key bigint, score double, evidence array<bigint>")
     return scored.withColumnRenamed("key", key)

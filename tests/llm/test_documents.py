@@ -4,21 +4,24 @@ import hashlib
 import itertools
 import math
 import os
+import pickle
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from sigmatrack.llm import queries
+from sigmatrack.llm.common import written
 from sigmatrack.llm.decontaminate import contamination
 from sigmatrack.llm.language_model import text_scores
 from sigmatrack.llm.license_scan import licences
 from sigmatrack.llm.secret_scan import RULES, Rule, find_secrets
 from sigmatrack.llm.simhash import near_duplicates
 from sigmatrack.llm.token_counts import count_tokens, load_encoding, token_counts
-from sigmatrack.llm.toxicity import fit, toxicity
+from sigmatrack.llm.toxicity import Neighbours, fit, toxicity
 
 rng = np.random.default_rng(3)
 WORDS = ["".join(rng.choice(list("abcdeiou"), rng.integers(2, 7))) for _ in range(400)]
@@ -154,6 +157,37 @@ def test_toxicity_learns_on_some_texts_and_tells_others(spark):
     assert toxicity(table, empty).agg({"score": "max"}).first()[0] == 0
 
 
+def test_toxicity_index_holds_only_the_terms_that_examples_have():
+    rng = np.random.default_rng(5)
+    n, terms, k = 5_000, 1_000, 25
+    dense, vectors = np.zeros((n, terms)), []
+    for row in dense:
+        at = np.sort(rng.choice(terms, 4, replace=False))
+        w = rng.random(4) + 0.1
+        row[at] = w / np.linalg.norm(w)
+        vectors.append((at, row[at]))
+    ones = np.ones(n, np.int64)
+    index = Neighbours({}, np.ones(terms), vectors, ones, ones.copy(), np.arange(n), k)
+    assert len(pickle.dumps(index)) < 3_000_000  # 40 MB if every example had a weight for every term
+    for i in range(0, n, 500):
+        found, cosines = index.nearest(*vectors[i])
+        assert found[0] == i and len(found) >= k
+        assert np.allclose(cosines[:k], np.sort(dense @ dense[i])[::-1][:k])
+
+
+def test_written_tables_send_few_rows_at_a_time_to_python(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    found = written(spark.range(0, 4_500, 1, 1).mapInArrow(sizes, "n bigint"), "batch-sizes")
+    assert sorted(r["n"] for r in found.collect()) == [500, 1000, 1000, 1000, 1000]
+    assert spark.conf.get(setting) == before
+
+
 def test_licences_are_stated_or_inherited(spark):
     mit = "Released under the MIT License."
     rows = [
