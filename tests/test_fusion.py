@@ -1,6 +1,7 @@
 """The replays' estimates against the brute-force filter run on their valid lines."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from folders import tables
 from brute_filter import run_track
@@ -101,3 +102,16 @@ def test_a_log_cut_short_within_a_timestamp_does_not_stop_the_stream(spark, scra
     cut_short(spark).coalesce(1).write.parquet(f"{scratch_dir}/sensor_logs.parquet")
     got, want = (sorted(map(tuple, job(spark, scratch_dir).collect())) for job in (jobs.log_replay_fusion_stream_job, fusion.log_replay_fusion_job))
     assert len(got) == 16 and repr(got) == repr(want)
+
+
+def test_a_recording_that_begins_with_a_cut_line_is_scored_and_replayed(spark, scratch_dir):
+    # Made-up recordings; the line after the cut one lies decades ahead of it.
+    rows = cut_short(spark).where("path = '/b.tsv'")
+    rows = rows.withColumn("value", F.when(F.col("line_no") == 1, F.substring("value", 1, 27)).otherwise(F.col("value")))
+    copies = F.explode(F.array(*[F.lit(f"/{i}.tsv") for i in range(9)]))  # more than are finished one by one
+    for folder, logs in (("one", rows), ("many", rows.withColumn("path", copies))):
+        logs.coalesce(1).write.parquet(f"{scratch_dir}/{folder}/sensor_logs.parquet")
+        scored = fusion.log_replay_accuracy_job(spark, f"{scratch_dir}/{folder}").collect()
+        assert len(scored) == (1 if folder == "one" else 9) and all(r.n == 7 and r.est_rmse_px < 10 for r in scored)
+        got, want = (sorted(map(tuple, job(spark, f"{scratch_dir}/{folder}").collect())) for job in (jobs.log_replay_fusion_stream_job, fusion.log_replay_fusion_job))
+        assert len(got) == 8 * len(scored) and repr(got) == repr(want)
