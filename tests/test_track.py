@@ -2,6 +2,7 @@
 
 import math
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -310,6 +311,23 @@ def test_scalar_step_is_bit_identical_to_vector_step():
         assert np.array_equal(xv[0], np.array(x1)) and np.array_equal(Pv[0].reshape(-1), np.array(P1))
 
 
+def test_many_tracks_are_advanced_in_parts_with_the_bits_of_one():
+    rng = np.random.default_rng(8)
+    for n in (1, 2, 24, 25, 129, 5000):
+        a = rng.normal(size=(n, 5, 5))
+        x, P, dt = rng.normal(size=(n, 5)) * [20, 20, 5, 3, 0.5], a @ a.transpose(0, 2, 1) + np.eye(5) * 0.01, rng.uniform(-0.1, 1, n)
+        radar, z = rng.random(n) < 0.5, rng.normal(size=(n, 3)) * [20, 3, 3]
+        prm = np.tile(FilterConfig().as_vector(), (n, 1)) * rng.uniform(0.5, 2, (n, 1))
+        tracemalloc.start()
+        got = _ukf.step(x, P, dt, radar, z, prm)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 4e6  # estimates of 5,000 tracks take 1.2 MB
+        for i in range(0, n, 1 + n // 150):
+            want = _ukf.step_one(x[i].tolist(), P[i].reshape(-1).tolist(), float(dt[i]), bool(radar[i]), z[i].tolist(), prm[i].tolist())
+            assert got[0][i].tolist() == want[0] and got[1][i].reshape(-1).tolist() == want[1]
+
+
 @pytest.mark.parametrize("radar", [False, True])
 def test_step_of_a_single_track_takes_few_lines(radar):
     # A long track is a chain of such steps in one task, so what a step costs bounds the whole job.
