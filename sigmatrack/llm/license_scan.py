@@ -5,7 +5,8 @@ template, is close enough to that template. What stands around a notice, such as
 names, years or the rest of a licence text, so takes nothing from its cosine.
 Files without a notice inherit from the nearest directory above them that has a
 licence file: every file joins its ancestor directories by path, and the
-longest match wins.
+longest match wins. Where files have no telling names, those that are nothing
+but a licence text can speak for their directories instead.
 """
 
 from __future__ import annotations
@@ -69,6 +70,22 @@ TEMPLATES = (
 #: Names of files that speak for their whole directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense|notice)([.-][^/]*)?$"
 _WORD = re.compile(r"[a-z0-9]+(?:[.][0-9]+)?")
+#: Lines that stand around a licence text without being part of it.
+_COPYRIGHT = re.compile(r"(?im)^[^\w\n(©]*(?:(?:copyright )?(?:\(c\)|©|copyright [0-9]{4}).{0,200}|all rights reserved[^\w\n]*)$")
+#: How full licence texts open and end, in words. Long ones never stand in file headers, so that their titles tell enough.
+_FULL_TEXTS = tuple(
+    (re.compile(opening), ending)
+    for opening, ending in (
+        (r"apache license version 2\.0 january 2004\b", ""),
+        (r"gnu (?:lesser |affero |library )?general public license version [0-9.]+ (?:[0-9]+ )?(?:february|june|november) [0-9]{4}\b", ""),
+        (r"mozilla public license version [0-9.]+ 1(?:\.0)? definitions\b", ""),
+        (r"(?:creative commons legal code )?cc0 1\.0 universal (?:creative commons|statement of purpose)\b", ""),
+        (r"(?:the )?(?:mit license )?(?:mit )?permission is hereby granted free of charge\b", "dealings in the software"),
+        (r"(?:the )?(?:(?:new )?bsd (?:[23] clause )?license )?redistribution and use in source and binary forms\b", "possibility of such damage"),
+        (r"licensed under the apache license\b", "limitations under the license"),
+        (r"this is free and unencumbered software\b", "unlicense org"),
+    )
+)
 _TEMPLATE_WORDS = frozenset(w for _, t in TEMPLATES for w in _WORD.findall(t.lower()))
 
 
@@ -96,6 +113,7 @@ class Notices:
                 self.by_word.setdefault(w, []).append((i, x * x))
             self.least.append(least if len(words) >= _LOOSE else 1 - 1e-9)
             self.sizes.append(range(int(np.ceil(self.least[-1] * len(words))), len(words) + 1))
+        self.longest = max(size[-1] for size in self.sizes)
 
     def best(self, text: str) -> tuple[str | None, float | None]:
         """(licence, cosine) of the template nearest to any stretch of the text; the first in the list among ties."""
@@ -128,15 +146,31 @@ class Notices:
         i = max(found, key=lambda i: (TEMPLATES[i][0] != RESERVED, round(cosines[i], 9), -i))
         return TEMPLATES[i][0], min(1.0, round(cosines[i], 9))
 
-
-def licences(files: DataFrame, path: str = "path", text: str = "text", least: float = 0.8) -> DataFrame:
+    def nothing_else(self, text: str, licence: str | None) -> bool:
+        """Whether a text that states ``licence`` is its full text or a notice of it, with copyright lines at most."""
+        if licence in (None, RESERVED):  # who reserves all rights has no licence to pass on
+            return False
+        words = _WORD.findall(_COPYRIGHT.sub("", text).lower())
+        if len(words) <= self.longest:
+            near = {w: n * self.rarity.get(w, self.unknown) for w, n in Counter(words).items()}
+            norm = np.sqrt(sum(x * x for x in near.values()))
+            for (name, _), vector, least, size in zip(TEMPLATES, self.vectors, self.least, self.sizes):
+                if name == licence and len(words) in size and sum(x * vector.get(w, 0.0) for w, x in near.items()) >= least * norm:
+                    return True
+        content = " ".join(words)
+        return any(opening.match(content) and content.endswith(ending) for opening, ending in _FULL_TEXTS)
+
+
+def licences(files: DataFrame, path: str = "path", text: str = "text", least: float = 0.8, by_text: bool = False) -> DataFrame:
     """(path, licence, cosine, origin) for each row of ``files``.
 
     ``licence`` is the SPDX identifier of the template nearest to any stretch of
     the text, if the cosine reaches ``least``. A file without one takes that of
     the licence file in the nearest directory at or above its own (among several
     there, the closest match, then the first name). ``origin`` is the path that
-    states it; all three are null where none does. Document frequencies come
+    states it; all three are null where none does. With ``by_text`` a file that
+    is nothing but a licence text is a licence file too, whatever its name, and a
+    directory whose licence files disagree passes nothing on. Document frequencies come
     from all files. Null and empty texts state nothing. Rows with
     a null path keep their own notice and inherit nothing. Repeated rows stay. An
     empty table gives an empty result; other columns are ignored.
@@ -160,12 +194,15 @@ def licences(files: DataFrame, path: str = "path", text: str = "text", least: fl
         for paths, texts in text_rows(batches):
             best = [notices.best(content) for content in texts]
             rows = {"path": paths, "licence": [b[0] for b in best], "cosine": [b[1] for b in best]}
+            rows["alone"] = [by_text and notices.nothing_else(content, b[0]) for content, b in zip(texts, best)]
             yield pa.RecordBatch.from_pydict(rows, schema=_STATED)
 
-    stated = written(files.mapInArrow(match, "path string, licence string, cosine double"), "stated-licences")
+    stated = written(files.mapInArrow(match, "path string, licence string, cosine double, alone boolean"), "stated-licences")
     stated = stated.withColumn("directory", F.regexp_replace("path", "(^|/)[^/]*$", ""))
     nearest = F.min_by(F.struct("licence", "cosine", F.col("path").alias("origin")), F.struct(-F.col("cosine"), "path"))
-    speaks = F.col("path").rlike(LICENCE_FILE) & F.col("licence").isNotNull()
+    if by_text:
+        nearest = F.when(F.min("licence") == F.max("licence"), nearest)
+    speaks = (F.col("path").rlike(LICENCE_FILE) | F.col("alone")) & F.col("licence").isNotNull()
     tops = stated.where(speaks).groupBy(F.col("directory").alias("top")).agg(nearest.alias("above"))
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
@@ -187,4 +224,4 @@ def licences(files: DataFrame, path: str = "path", text: str = "text", least: fl
 
 
 _COUNTS = pa.schema([("word", pa.string()), ("files", pa.int64())])
-_STATED = pa.schema([("path", pa.string()), ("licence", pa.string()), ("cosine", pa.float64())])
+_STATED = pa.schema([("path", pa.string()), ("licence", pa.string()), ("cosine", pa.float64()), ("alone", pa.bool_())])

@@ -97,11 +97,17 @@ def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence of every document, taken as a file under its source and language."""
+    """Licence of every document, taken as a file under its source and language.
+
+    A document that is nothing but a licence text speaks for those beside it that state none.
+    """
     docs = load(spark, folder, "documents")
-    files = docs.select(F.concat_ws("/", "source", "lang", "doc_id").alias("path"), "text")
-    found = licences(files)
-    return found.select(F.substring_index("path", "/", -1).cast("bigint").alias("doc_id"), "path", "licence", "cosine", "origin")
+    # Documents of unknown source have nothing in common, so each lies in a directory of its own.
+    apart = F.when(F.coalesce("source", F.lit("")) == "", F.concat(F.lit("//"), "doc_id", F.lit("/"))).otherwise("")
+    files = docs.select(F.concat(apart, F.concat_ws("/", "source", "lang", "doc_id")).alias("path"), "text")
+    found = licences(files, by_text=True)
+    path, origin = (F.regexp_replace(c, "^//-?[0-9]+/", "").alias(c) for c in ("path", "origin"))
+    return found.select(F.substring_index("path", "/", -1).cast("bigint").alias("doc_id"), path, "licence", "cosine", origin)
 
 
 def token_count_job(spark: SparkSession, folder: str) -> DataFrame:

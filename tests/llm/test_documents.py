@@ -227,6 +227,34 @@ def test_licences_are_found_among_other_words(spark):
     assert all(got[f"x/{i}"] is None for i in range(300))
 
 
+def test_documents_inherit_from_a_licence_text_beside_them(spark, tmp_path):
+    # Made up for this test, as are the names in it.
+    mit = """The MIT License (MIT)\n\nCopyright (c) 2024 Jane Doe\n
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction, including the rights to use, copy and sell it.
+    IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM ARISING FROM THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.\n"""
+    gpl = f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n{prose(900)}"
+    short, cc = "Released under the MIT License.", "Licensed under CC BY 4.0."
+    rows = [
+        # source, language, text, licence, document that states it
+        ("full", "en", mit, "MIT", 0), ("full", "en", prose(30), "MIT", 0), ("full", "en", f"{prose(30)}\n{cc}", "CC-BY-4.0", 2),
+        ("full", "en", None, "MIT", 0), ("full", "de", prose(30), None, None),
+        ("long", None, gpl, "GPL-3.0", 5), ("long", "fr", prose(30), "GPL-3.0", 5), ("longer", "fr", prose(30), None, None),
+        ("short", "en", f"Copyright 2024 Jane Doe\n{short}", "MIT", 8), ("short", "en", prose(5), "MIT", 8),
+        ("clash", "en", short, "MIT", 10), ("clash", "en", cc, "CC-BY-4.0", 11), ("clash", "en", prose(30), None, None),
+        ("code", "en", f"{mit}\n{prose(30)}", "MIT", 13), ("code", "en", f"{prose(3)}\n{short}", "MIT", 14), ("code", "en", prose(30), None, None),
+        ("kept", "en", "All rights reserved.", "Proprietary", 16), ("kept", "en", prose(30), None, None),
+        (None, "en", short, "MIT", 18), (None, "en", prose(30), None, None), ("", None, short, "MIT", 20), (None, None, prose(30), None, None),
+    ]
+    docs = [(i, text, lang, source) for i, (source, lang, text, *_) in enumerate(rows)]
+    spark.createDataFrame(docs, "doc_id bigint, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in queries.licence_job(spark, str(tmp_path)).collect()}
+    path = ["/".join([*(p for p in (source, lang) if p is not None), str(i)]) for i, (source, lang, *_) in enumerate(rows)]
+    assert len(got) == len(rows)
+    for i, (*_, licence, origin) in enumerate(rows):
+        assert (got[i].path, got[i].licence, got[i].origin) == (path[i], licence, None if origin is None else path[origin])
+
+
 def test_empty_table_gives_empty_results(docs):
     none = docs.limit(0)
     for found in (near_duplicates(none), find_secrets(none)[0], token_counts(none), text_scores(none), contamination(none, none, item="doc_id")):
